@@ -27,18 +27,20 @@ ARRIVAL_ORDER = ("landed_at", "fetch_id", "period_index")
 
 def first_arrival(rows: DataFrame, keys, carry) -> DataFrame:
     """One row per key: the row with the smallest (landed_at, fetch_id, period_index)."""
-    carry = [c for c in carry if c not in keys and c not in ARRIVAL_ORDER]
-    first = F.min(F.struct(*ARRIVAL_ORDER, *carry)).alias("_first")
-    out = rows.groupBy(*keys).agg(first)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in (*ARRIVAL_ORDER, *carry)])
+    order = [c for c in ARRIVAL_ORDER if c not in keys]
+    carry = [c for c in carry if c not in keys and c not in order]
+    pick = F.min(F.struct(*order, *carry)).alias("_first")
+    out = rows.groupBy(*keys).agg(pick)
+    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in (*order, *carry)])
 
 
 def last_arrival(rows: DataFrame, keys, carry) -> DataFrame:
     """One row per key: the row with the largest (landed_at, fetch_id, period_index)."""
-    carry = [c for c in carry if c not in keys and c not in ARRIVAL_ORDER]
-    last = F.max(F.struct(*ARRIVAL_ORDER, *carry)).alias("_last")
-    out = rows.groupBy(*keys).agg(last)
-    return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in (*ARRIVAL_ORDER, *carry)])
+    order = [c for c in ARRIVAL_ORDER if c not in keys]
+    carry = [c for c in carry if c not in keys and c not in order]
+    pick = F.max(F.struct(*order, *carry)).alias("_last")
+    out = rows.groupBy(*keys).agg(pick)
+    return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in (*order, *carry)])
 
 
 def _zero(c: str) -> Column:

@@ -284,10 +284,13 @@ def pair_correlation(store: DataFrame, a: str = PAIR_A, b: str = PAIR_B) -> Data
     side_b = rows.filter(F.col("series_id") == b).select("period_label", F.col("value").alias("vb"))
     both = side_a.join(side_b, "period_label").filter(F.col("va").isNotNull() & F.col("vb").isNotNull())
     stats = both.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("va", "vb").alias("correlation")
+        F.count(F.lit(1)).alias("n"),
+        F.corr("va", "vb").alias("correlation"),
+        ((F.min("va") < F.max("va")) & (F.min("vb") < F.max("vb"))).alias("varies"),
     )
     out = years.join(stats, "year", "left")
-    corr = F.when(F.col("n") >= 2, F.col("correlation"))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("correlation")))
+    corr = F.when((F.col("n") >= 2) & F.col("varies"), clamped)
     return out.select(
         "year", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), corr.alias("correlation")
     )
