@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthfold.operators import quality, runs as run_ops
 from monthfold.plans.ingest import DEDUPE_CARRY, received_batch
+from monthfold.plans.sql_parts import CLEANED, OBSERVATIONS, RESPONSES, api_date, parsed
 from monthfold.session import new_workspace
 from monthfold.sources import payloads
 from monthfold.sources.tables import read_table
@@ -174,3 +175,134 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the run report for every logged run and read back its run rows."""
     paths = write_audit(spark, data_dir, new_workspace(spark, "audit"))
     return spark.read.parquet(paths["runs"])
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables, stating what the jobs above return.
+
+_BATCH = f"{RESPONSES}, {CLEANED}, batch AS (SELECT * FROM cleaned WHERE value IS NOT NULL)"
+_DEDUPED = (
+    f"{_BATCH}, dd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, series_id, period_label "
+    "ORDER BY landed_at, fetch_id, period_index) AS _n FROM batch) WHERE _n = 1)"
+)
+_OUT = "(value < r.lower_bound OR value > r.upper_bound)"
+
+STRUCTURE_CHECK_SQL = (
+    f"WITH {_BATCH}, c AS (SELECT run_id, count(*) AS n, count(DISTINCT series_id) AS s FROM batch GROUP BY run_id) "
+    "SELECT f.run_id, coalesce(c.n, 0) AS n_rows, coalesce(c.s, 0) AS series, coalesce(c.n, 0) = 0 AS critical, "
+    "CASE WHEN coalesce(c.n, 0) = 0 THEN 'empty' END AS reason FROM fetch_runs f LEFT JOIN c ON f.run_id = c.run_id"
+)
+
+NULL_RATES_SQL = (
+    f"WITH {_BATCH}, c AS (SELECT run_id, count(*) AS n_rows, count(*) FILTER (WHERE series_id IS NULL) AS a, "
+    "count(*) FILTER (WHERE period_label IS NULL) AS b, count(*) FILTER (WHERE value IS NULL) AS v FROM batch GROUP BY run_id), "
+    "u AS (SELECT run_id, 'series_id' AS column_name, a AS nulls, n_rows FROM c UNION ALL "
+    "SELECT run_id, 'period_label', b, n_rows FROM c UNION ALL SELECT run_id, 'value', v, n_rows FROM c) "
+    "SELECT run_id, column_name, nulls, n_rows, nulls / n_rows AS share, "
+    "CASE WHEN nulls = 0 THEN 'ok' WHEN nulls / n_rows <= 0.10 THEN 'warning' ELSE 'critical' END AS level FROM u"
+)
+
+DUPLICATE_COUNTS_SQL = (
+    f"WITH {_BATCH}, c AS (SELECT run_id, count(*) - count(DISTINCT {{'s': series_id, 'p': period_label}}) AS d "
+    "FROM batch GROUP BY run_id) "
+    "SELECT f.run_id, coalesce(c.d, 0) AS duplicates FROM fetch_runs f LEFT JOIN c ON f.run_id = c.run_id"
+)
+
+RANGE_CHECK_SQL = (
+    f"WITH {_DEDUPED} SELECT dd.run_id, dd.series_id, dd.period_label, dd.value, r.lower_bound, r.upper_bound "
+    f"FROM dd JOIN range_rules r ON dd.series_id = r.series_id WHERE {_OUT}"
+)
+
+SERIES_STATS_SQL = (
+    f"WITH {_DEDUPED} SELECT run_id, series_id, count(*) AS n_rows, min(value) AS min_value, max(value) AS max_value, "
+    "avg(value) AS mean_value FROM dd GROUP BY run_id, series_id"
+)
+
+CHECK_SUMMARY_SQL = (
+    f"WITH {_BATCH}, c AS (SELECT b.run_id, count(*) AS n, count(*) FILTER (WHERE b.value IS NULL) AS nn, "
+    "count(*) - count(DISTINCT {'s': b.series_id, 'p': b.period_label}) AS d, "
+    f"count(*) FILTER (WHERE {_OUT.replace('value', 'b.value').replace('r.lower_bound', 'r.lower_bound')}) AS o "
+    "FROM batch b LEFT JOIN range_rules r ON b.series_id = r.series_id GROUP BY b.run_id), "
+    "w AS (SELECT f.run_id, coalesce(n, 0) AS n, coalesce(nn, 0) AS nn, coalesce(d, 0) AS d, coalesce(o, 0) AS o "
+    "FROM fetch_runs f LEFT JOIN c ON f.run_id = c.run_id) "
+    "SELECT run_id, 'structure' AS check_name, true AS ok, n FROM w UNION ALL "
+    "SELECT run_id, 'nulls', nn = 0, nn FROM w UNION ALL SELECT run_id, 'duplicates', d = 0, d FROM w UNION ALL "
+    "SELECT run_id, 'ranges', o = 0, o FROM w"
+)
+
+SELECT_SERIES_SQL = (
+    "WITH named AS (SELECT DISTINCT run_id, unnest(series_filter) AS series_id FROM fetch_runs WHERE series_filter IS NOT NULL) "
+    "SELECT n.run_id, c.series_id, c.source_code FROM named n JOIN indicator_series c ON n.series_id = c.series_id "
+    "UNION ALL SELECT f.run_id, c.series_id, c.source_code FROM fetch_runs f, indicator_series c WHERE f.series_filter IS NULL"
+)
+
+_OK_START = "(forced_start IS NULL OR regexp_full_match(forced_start, '[0-9]{4}-([1-9]|1[0-2])'))"
+
+REQUEST_RANGES_SQL = (
+    f"WITH sel AS ({SELECT_SERIES_SQL}), {parsed('indicator_store')}, "
+    "m AS (SELECT series_id, max(period_date) AS d FROM parsed WHERE period_date IS NOT NULL GROUP BY series_id), "
+    "x AS (SELECT s.run_id, s.series_id, s.source_code, coalesce(f.forced_start, CASE WHEN f.mode = 'incremental' THEN "
+    "coalesce(CAST(year(m.d + INTERVAL 1 MONTH) AS VARCHAR) || '-' || CAST(month(m.d + INTERVAL 1 MONTH) AS VARCHAR), '2020-1') END, "
+    "'2020-1') AS start_period, coalesce(f.end_period, '2025-12') AS end_period, p.base_url, p.response_format "
+    "FROM sel s JOIN fetch_runs f ON s.run_id = f.run_id "
+    f"LEFT JOIN m ON s.series_id = m.series_id LEFT JOIN indicator_series c ON s.series_id = c.series_id "
+    f"LEFT JOIN providers p ON c.provider_code = p.provider_code WHERE {_OK_START.replace('forced_start', 'f.forced_start')}) "
+    "SELECT run_id, series_id, source_code, start_period, end_period, "
+    "concat_ws('/', base_url, source_code, response_format, start_period, end_period) AS url FROM x "
+    f"WHERE {api_date('start_period')} <= {api_date('end_period')}"
+)
+
+SCORECARD_SQL = (
+    f"WITH sel AS ({SELECT_SERIES_SQL}), {_DEDUPED}, "
+    f"st AS (SELECT dd.run_id, dd.series_id, count(*) AS n_rows, count(*) FILTER (WHERE {_OUT}) AS outliers, "
+    "min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value FROM dd "
+    "LEFT JOIN range_rules r ON dd.series_id = r.series_id GROUP BY dd.run_id, dd.series_id) "
+    "SELECT s.run_id, s.series_id, coalesce(st.n_rows, 0) AS n_rows, coalesce(st.outliers, 0) AS outliers, "
+    "st.min_value, st.max_value, st.mean_value FROM sel s LEFT JOIN st ON s.run_id = st.run_id AND s.series_id = st.series_id "
+    "WHERE s.run_id IN (SELECT run_id FROM batch)"
+)
+
+VALIDATE_BATCH_SQL = (
+    f"WITH {_DEDUPED}, "
+    "bad AS (SELECT run_id FROM batch GROUP BY run_id HAVING count(*) FILTER (WHERE series_id IS NULL) / count(*) > 0.10 "
+    "OR count(*) FILTER (WHERE period_label IS NULL) / count(*) > 0.10 OR count(*) FILTER (WHERE value IS NULL) / count(*) > 0.10) "
+    "SELECT run_id, fetch_id, period_index, series_id, period_label, value, series_name FROM dd "
+    "WHERE run_id NOT IN (SELECT run_id FROM bad)"
+)
+
+RUN_STATUS_SQL = (
+    f"WITH {RESPONSES}, fe AS (SELECT run_id, count(DISTINCT fetch_id) AS n FROM api_payloads GROUP BY run_id), "
+    "fa AS (SELECT run_id, count(*) AS n FROM classified WHERE error IS NOT NULL GROUP BY run_id), "
+    "x AS (SELECT f.run_id, f.forced_start, coalesce(fe.n, 0) AS fetches, coalesce(fa.n, 0) AS failed_fetches "
+    "FROM fetch_runs f LEFT JOIN fe ON f.run_id = fe.run_id LEFT JOIN fa ON f.run_id = fa.run_id) "
+    f"SELECT run_id, fetches, failed_fetches, CASE WHEN NOT {_OK_START} THEN 'FAILED' "
+    "WHEN fetches > 0 AND failed_fetches = fetches THEN 'FAILED' WHEN failed_fetches > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status FROM x"
+)
+
+_LOADED = (
+    f"{OBSERVATIONS}, ob AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, series_id, period_label "
+    "ORDER BY landed_at, fetch_id, period_index) AS _n FROM obs) WHERE _n = 1), "
+    f"tot AS (SELECT ob.run_id, count(*) AS n_rows, count(DISTINCT ob.series_id) AS series, "
+    f"count(*) FILTER (WHERE {_OUT}) AS outliers FROM ob LEFT JOIN range_rules r ON ob.series_id = r.series_id GROUP BY ob.run_id)"
+)
+
+RUN_SUMMARY_SQL = (
+    f"WITH {_LOADED}, st AS ({RUN_STATUS_SQL.replace('WITH ' + RESPONSES + ', ', 'WITH ')}) "
+    "SELECT f.run_id, coalesce(t.n_rows, 0) AS n_rows, coalesce(t.series, 0) AS series, coalesce(t.outliers, 0) AS outliers, "
+    "st.failed_fetches AS errors, st.status FROM fetch_runs f LEFT JOIN tot t ON f.run_id = t.run_id JOIN st ON f.run_id = st.run_id"
+)
+
+MISSING_SERIES_SQL = (
+    f"WITH sel AS ({SELECT_SERIES_SQL}), {OBSERVATIONS} "
+    "SELECT s.run_id, s.series_id FROM sel s ANTI JOIN (SELECT DISTINCT run_id, series_id FROM obs) o "
+    "ON s.run_id = o.run_id AND s.series_id = o.series_id"
+)
+
+RUN_AUDIT_SQL = (
+    f"WITH {_LOADED}, batch AS (SELECT * FROM cleaned WHERE value IS NOT NULL), "
+    "du AS (SELECT run_id, count(*) - count(DISTINCT {'s': series_id, 'p': period_label}) AS d FROM batch GROUP BY run_id), "
+    f"st AS ({RUN_STATUS_SQL.replace('WITH ' + RESPONSES + ', ', 'WITH ')}) "
+    "SELECT f.run_id, f.mode, f.started_at, st.status, st.fetches, st.failed_fetches, coalesce(t.n_rows, 0) AS n_rows, "
+    "coalesce(t.series, 0) AS series, coalesce(du.d, 0) AS duplicates, coalesce(t.outliers, 0) AS outliers "
+    "FROM fetch_runs f JOIN st ON f.run_id = st.run_id LEFT JOIN tot t ON f.run_id = t.run_id LEFT JOIN du ON f.run_id = du.run_id"
+)

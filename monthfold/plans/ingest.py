@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from monthfold import schema
 from monthfold.operators import quality, windows
+from monthfold.plans.sql_parts import CLEANED, OBSERVATIONS, RESPONSES, label_error
 from monthfold.session import new_workspace
 from monthfold.sources import payloads
 from monthfold.sources.tables import read_parquet, read_table
@@ -195,3 +196,73 @@ def approx_series_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
         F.count_distinct("fetch_id").alias("responses"),
         F.approx_count_distinct("series_id", rsd).alias("approx_series"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables, stating what the jobs above return.
+
+FLATTEN_PAYLOADS_SQL = (
+    f"WITH {RESPONSES} SELECT fetch_id, period_index, series_id, period_label, value_text, series_name FROM flat"
+)
+
+FETCH_ERRORS_SQL = (
+    f"WITH {RESPONSES} SELECT fetch_id, run_id, series_id, http_status, error FROM classified WHERE error IS NOT NULL"
+)
+
+CLEAN_VALUES_SQL = f"WITH {RESPONSES}, {CLEANED} SELECT fetch_id, period_index, value_text, value FROM cleaned"
+
+DROP_MISSING_SQL = (
+    f"WITH {RESPONSES}, {CLEANED} SELECT fetch_id, period_index, series_id, period_label, value, series_name "
+    "FROM cleaned WHERE value IS NOT NULL"
+)
+
+QUARANTINE_ROWS_SQL = (
+    f"WITH {RESPONSES}, {CLEANED}, r AS (SELECT *, coalesce({label_error('period_label')}, "
+    "CASE WHEN value_text IS NULL OR regexp_replace(value_text, '^\\s+|\\s+$', '', 'g') IN ('', 'n.d.') THEN 'no_value' END, "
+    "CASE WHEN value IS NULL THEN 'bad_number' END) AS reason FROM cleaned) "
+    "SELECT fetch_id, period_index, series_id, period_label, value_text, reason FROM r WHERE reason IS NOT NULL"
+)
+
+EXTRACT_COUNTS_SQL = (
+    f"WITH {RESPONSES}, {CLEANED}, "
+    "r AS (SELECT run_id, series_id, count(*) AS responses, sum(json_array_length(body, '$.periods')) AS periods_received "
+    "FROM usable GROUP BY run_id, series_id), "
+    "v AS (SELECT run_id, series_id, count(value) AS valid_values FROM cleaned GROUP BY run_id, series_id) "
+    "SELECT r.run_id, r.series_id, r.responses, CAST(r.periods_received AS BIGINT) AS periods_received, "
+    "coalesce(v.valid_values, 0) AS valid_values FROM r LEFT JOIN v ON r.run_id = v.run_id AND r.series_id = v.series_id"
+)
+
+INGEST_PAYLOADS_SQL = (
+    f"WITH {OBSERVATIONS} SELECT run_id, fetch_id, period_index, series_id, period_label, period_date, year, value, "
+    "series_name, landed_at FROM obs"
+)
+
+DEDUPE_FIRST_SQL = (
+    f"WITH {OBSERVATIONS}, f AS (SELECT *, row_number() OVER (PARTITION BY series_id, period_label "
+    "ORDER BY landed_at, fetch_id, period_index) AS _n FROM obs) "
+    "SELECT series_id, period_label, period_date, value, series_name, fetch_id, period_index, landed_at FROM f WHERE _n = 1"
+)
+
+TRANSFORM_BATCHES_SQL = (
+    f"WITH {OBSERVATIONS}, f AS (SELECT *, row_number() OVER (PARTITION BY run_id, series_id, period_label "
+    "ORDER BY landed_at, fetch_id, period_index) AS _n FROM obs), "
+    "b AS (SELECT *, lag(value) OVER w AS p, avg(value) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3 "
+    "FROM f WHERE _n = 1 WINDOW w AS (PARTITION BY run_id, series_id ORDER BY period_date)) "
+    "SELECT run_id, series_id, period_label, period_date, value, series_name, "
+    "CASE WHEN p IS NULL OR p = 0 THEN NULL ELSE (value / p - 1) * 100 END AS pct_change, moving_avg_3 FROM b"
+)
+
+STAMP_ROWS_SQL = (
+    f"WITH {OBSERVATIONS}, k AS (SELECT DISTINCT series_id, period_label FROM obs) "
+    "SELECT series_id, period_label, CAST(length(series_id) AS VARCHAR) || ':' || series_id || '|' || period_label AS obs_id, "
+    f"TIMESTAMP '{DEFAULT_LOAD_TIME.isoformat(sep=' ')}' AS loaded_at FROM k"
+)
+
+VALUE_REVISIONS_SQL = (
+    f"WITH {OBSERVATIONS}, g AS (SELECT series_id, period_label, count(DISTINCT fetch_id) AS responses, "
+    "count(DISTINCT value) AS distinct_values, "
+    "first(value ORDER BY landed_at, fetch_id, period_index) AS first_value, "
+    "first(value ORDER BY landed_at DESC, fetch_id DESC, period_index DESC) AS last_value, "
+    "min(value) AS min_value, max(value) AS max_value FROM obs GROUP BY series_id, period_label) "
+    "SELECT * FROM g WHERE distinct_values >= 2"
+)

@@ -81,7 +81,7 @@ RESPONSES = (
     "CAST(i.idx AS INTEGER) AS period_index, "
     "json_extract_string(u.body, '$.periods[' || i.idx || '].name') AS period_label, "
     "json_extract_string(u.body, '$.periods[' || i.idx || '].values[0]') AS value_text "
-    "FROM usable u, LATERAL (SELECT unnest(range(json_array_length(u.body, '$.periods'))) AS idx) i)"
+    "FROM usable u, LATERAL (SELECT unnest(range(CAST(json_array_length(u.body, '$.periods') AS BIGINT))) AS idx) i)"
 )
 
 CLEANED = f"cleaned AS (SELECT *, {clean_number('value_text')} AS value FROM flat)"

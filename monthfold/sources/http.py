@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import sys
 import urllib.error
 import urllib.request
 
@@ -117,6 +118,11 @@ def fetch(requests: DataFrame, transport=None, parallelism: int = 8, timeout: fl
     returned frame would fetch again.
     """
     transport = transport or HttpTransport()
+    # Ship this module's code with the tasks, so executors need not have the
+    # package installed to run the transports defined here.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spread = requests.select("run_id", "series_id", "source_code", "start_period", "end_period", "url").repartition(
         parallelism, "run_id", "series_id"
     )

@@ -21,22 +21,28 @@ def duck(data_dir: str, sql: str):
     return cols, cur.fetchall()
 
 
-def _norm(v):
-    if v is None:
-        return ("null",)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}"))
+def _plain(v):
     if isinstance(v, dt.datetime):
-        return ("t", v.replace(tzinfo=None))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, bool):
-        return ("b", v)
+        return v.replace(tzinfo=None)
+    if isinstance(v, bool) or v is None or isinstance(v, str) or isinstance(v, dt.date):
+        return v
     if isinstance(v, int):
-        return ("f", float(v))
-    return ("v", v)
+        return float(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _group_key(row) -> str:
+    return repr(tuple(None if isinstance(v, float) else v for v in row))
 
 
 def rows_of(df):
@@ -44,22 +50,29 @@ def rows_of(df):
     return cols, [tuple(r[c] for c in cols) for r in df.collect()]
 
 
-def key(row):
-    return repr(row)
-
-
 def assert_same(spark_df, data_dir: str, sql: str, limit_report: int = 5) -> int:
-    """Assert the two results hold the same rows (as multisets); return the row count."""
+    """Assert both results hold the same rows as multisets, doubles within 1e-9."""
     s_cols, s_rows = rows_of(spark_df)
     d_cols, d_rows = duck(data_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    a = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=key)
-    b = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=key)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_s = [r for r in a if r not in sb][:limit_report]
-        only_d = [r for r in b if r not in sa][:limit_report]
+    groups: dict[str, list] = {}
+    for r in d_rows:
+        r = tuple(_plain(v) for v in r)
+        groups.setdefault(_group_key(r), []).append(r)
+    unmatched = []
+    for r in s_rows:
+        r = tuple(_plain(v) for v in r)
+        cands = groups.get(_group_key(r), [])
+        for i, c in enumerate(cands):
+            if all(_close(x, y) for x, y in zip(r, c)):
+                cands.pop(i)
+                break
+        else:
+            unmatched.append(r)
+    left = [r for g in groups.values() for r in g]
+    if unmatched or left:
         raise AssertionError(
-            f"{len(a)} spark rows vs {len(b)} duckdb rows\nonly spark: {only_s}\nonly duckdb: {only_d}"
+            f"{len(s_rows)} spark rows vs {len(d_rows)} duckdb rows\n"
+            f"only spark: {unmatched[:limit_report]}\nonly duckdb: {left[:limit_report]}"
         )
-    return len(a)
+    return len(s_rows)
