@@ -277,7 +277,11 @@ def renamed_series(store: DataFrame) -> DataFrame:
 
 
 def pair_correlation(store: DataFrame, a: str = PAIR_A, b: str = PAIR_B) -> DataFrame:
-    """Per year: months where both series have a value, and their Pearson correlation."""
+    """Per year: months where both series have a value, and their Pearson correlation.
+
+    Written as covariance over the product of deviations with ``try_divide``,
+    so a year where one side is constant gives NULL instead of failing.
+    """
     rows = valid_rows(store).filter(F.col("series_id").isin(a, b))
     years = rows.select("year").distinct()
     side_a = rows.filter(F.col("series_id") == a).select("period_label", "year", F.col("value").alias("va"))
@@ -285,7 +289,7 @@ def pair_correlation(store: DataFrame, a: str = PAIR_A, b: str = PAIR_B) -> Data
     both = side_a.join(side_b, "period_label").filter(F.col("va").isNotNull() & F.col("vb").isNotNull())
     stats = both.groupBy("year").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("va", "vb").alias("correlation"),
+        F.try_divide(F.covar_pop("va", "vb"), F.stddev_pop("va") * F.stddev_pop("vb")).alias("correlation"),
         ((F.min("va") < F.max("va")) & (F.min("vb") < F.max("vb"))).alias("varies"),
     )
     out = years.join(stats, "year", "left")
