@@ -62,7 +62,7 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, load_time=DEFAULT_LOAD_TIME)
     url = f"jdbc:derby:memory:monthfold_{uuid.uuid4().hex};create=true"
     props = {"driver": DERBY_DRIVER}
     store = read_table(spark, data_dir, "indicator_store")
-    jdbc.write_table(store, url, "INDICATOR_STORE", props)
+    jdbc.create_keyed_table(spark, store, url, "INDICATOR_STORE", props)
     obs = payloads.observations(read_table(spark, data_dir, "api_payloads"))
     batch = batch_with_derived(first_observations(obs))
     batch = batch.select(

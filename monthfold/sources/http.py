@@ -56,27 +56,39 @@ class HttpTransport:
 
 
 class DirectoryTransport:
-    """Serve recorded responses: ``.../code/format/start/end`` maps to a folder.
+    """Serve recorded responses kept as one JSON-lines folder per source code.
 
-    The folder is ``root/source_code=code/request_start=start/request_end=end``
-    and holds the body text; a missing folder answers 404.
+    ``root/source_code=CODE/`` holds rows ``{"request_start", "request_end",
+    "body"}``; ``.../CODE/format/start/end`` answers with the matching body,
+    or 404.  Each worker reads a code's folder once.
     """
 
     def __init__(self, root: str):
         self.root = root[len("file:"):] if root.startswith("file:") else root
+        self._codes: dict[str, dict] = {}
+
+    def _recorded(self, code: str) -> dict:
+        if code not in self._codes:
+            import json
+
+            found = {}
+            folder = os.path.join(self.root, f"source_code={code}")
+            if os.path.isdir(folder):
+                for name in sorted(os.listdir(folder)):
+                    if name.startswith("part-"):
+                        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                            for line in fh:
+                                rec = json.loads(line)
+                                found[(rec["request_start"], rec["request_end"])] = rec["body"]
+            self._codes[code] = found
+        return self._codes[code]
 
     def __call__(self, url: str, timeout: float):
         code, _fmt, start, end = url.rstrip("/").split("/")[-4:]
-        folder = os.path.join(
-            self.root, f"source_code={code}", f"request_start={start}", f"request_end={end}"
-        )
-        if not os.path.isdir(folder):
+        body = self._recorded(code).get((start, end))
+        if body is None:
             return 404, None, "HTTPError: 404"
-        for name in sorted(os.listdir(folder)):
-            if name.startswith("part-"):
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    return 200, fh.read().rstrip("\n"), None
-        return 404, None, "HTTPError: 404"
+        return 200, body, None
 
 
 def _fetcher(transport, timeout: float):
