@@ -85,7 +85,7 @@ def gate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _status(runs: DataFrame, pay: DataFrame) -> DataFrame:
-    return run_ops.run_status(runs, pay, payloads.fetch_errors(pay))
+    return run_ops.run_status(runs, pay, payloads.fetch_errors(pay, copies=True))
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_batches(pay: DataFrame) -> DataFrame:
     """Per run: its clean observations, first arrival per (series, period)."""
-    obs = payloads.observations(pay)
+    obs = payloads.observations(pay, copies=True)
     return quality.first_arrival(obs, ["run_id", "series_id", "period_label"], DEDUPE_CARRY)
 
 
@@ -123,7 +123,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, pay = _inputs(spark, data_dir)
     selected = run_ops.select_series(runs, read_table(spark, data_dir, "indicator_series"))
-    arrived = payloads.observations(pay).select("run_id", "series_id").distinct()
+    arrived = payloads.observations(pay, copies=True).select("run_id", "series_id").distinct()
     return selected.join(arrived, ["run_id", "series_id"], "left_anti").select("run_id", "series_id")
 
 
@@ -148,21 +148,31 @@ def write_audit(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, s
     """Append the run report and its detail tables under ``out_dir``.
 
     ``runs`` holds one row per run; ``scorecard``, ``checks``, ``outliers`` and
-    ``errors`` the per-run details.  Tables are appended, as an audit log is.
+    ``errors`` the per-run details.  Responses are parsed once into a work
+    table of raw period rows that every report reads.  Report tables are
+    appended, as an audit log is.
     """
     runs, pay = _inputs(spark, data_dir)
     rules = read_table(spark, data_dir, "range_rules")
     catalog = read_table(spark, data_dir, "indicator_series")
-    batch = received_batch(pay)
+    flat_path = f"{out_dir}/_work/flat"
+    payloads.flatten(pay).write.mode("overwrite").parquet(flat_path)
+    flat = spark.read.parquet(flat_path)
+    batch = payloads.with_value(flat).filter(F.col("value").isNotNull()).select(
+        "run_id", "fetch_id", "period_index", "series_id", "period_label", "value", "series_name", "landed_at"
+    )
+    obs = payloads.observations_from_flat(flat)
+    loaded = quality.first_arrival(obs, ["run_id", "series_id", "period_label"], DEDUPE_CARRY)
+    errors = payloads.fetch_errors(pay)
     deduped = quality.deduplicated(batch)
     tables = {
-        "runs": audit_runs(runs, pay, rules),
+        "runs": audit_rows(runs, pay, errors, loaded, batch, rules),
         "scorecard": quality.scorecard(
             run_ops.select_series(runs, catalog), deduped, rules, batch.select("run_id").distinct()
         ),
         "checks": quality.check_summary(runs, batch, rules),
         "outliers": quality.range_check(deduped, rules),
-        "errors": payloads.fetch_errors(pay),
+        "errors": errors,
     }
     paths = {}
     for name, df in tables.items():
@@ -171,6 +181,30 @@ def write_audit(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, s
     return paths
 
 
+def audit_rows(runs, pay, errors, loaded, batch, rules) -> DataFrame:
+    """Run report rows from already parsed responses."""
+    flagged = quality.with_outlier_flag(loaded, rules)
+    totals = flagged.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("series_id").alias("series"),
+        F.count_if(F.col("is_outlier")).alias("outliers"),
+    )
+    status = run_ops.run_status(runs, pay.select("run_id", "fetch_id"), errors)
+    dups = quality.duplicate_counts(runs, batch)
+    return (
+        runs.select("run_id", "mode", "started_at")
+        .join(status, "run_id")
+        .join(totals, "run_id", "left")
+        .join(dups, "run_id")
+        .select(
+            "run_id", "mode", "started_at", "status", "fetches", "failed_fetches",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "series")],
+            "duplicates",
+            F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"),
+        )
+    )
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the run report for every logged run and read back its run rows."""
     paths = write_audit(spark, data_dir, new_workspace(spark, "audit"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,31 +80,35 @@ def ingest(payloads_df: DataFrame, out_dir: str) -> dict[str, str]:
     ``observations`` (partitioned by year) holds one clean row per received
     period; ``rejected_rows`` the rows that cannot be loaded with their
     reason; ``fetch_errors`` the unusable responses with their error kind.
-    Bodies are parsed once: the classified responses are persisted for the
-    three writes.  Each table is written with ``overwrite``, so a rerun after
-    a stop leaves the same tables.
+    Bodies are parsed once, into a flat work table of period and error rows
+    that the three tables are cut from.  Each table is written with
+    ``overwrite``, so a rerun after a stop leaves the same tables.
     """
-    classified = payloads.classify(payloads.distinct_responses(payloads_df)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        flat = payloads.flatten_responses(classified.filter(F.col("error").isNull()))
-        paths = {
-            "observations": f"{out_dir}/observations",
-            "rejected_rows": f"{out_dir}/rejected_rows",
-            "fetch_errors": f"{out_dir}/fetch_errors",
-        }
-        obs = payloads.observations_from_flat(flat)
-        obs.write.mode("overwrite").partitionBy("year").parquet(paths["observations"])
-        payloads.rejected_rows(flat).write.mode("overwrite").parquet(paths["rejected_rows"])
-        classified.filter(F.col("error").isNotNull()).select(
-            "fetch_id", "run_id", "series_id", "http_status", "error", "landed_at"
-        ).write.mode("overwrite").parquet(paths["fetch_errors"])
-    finally:
-        classified.unpersist()
+    spark = payloads_df.sparkSession
+    work = f"{out_dir}/_work/landed"
+    payloads.landed_rows(payloads_df).write.mode("overwrite").parquet(work)
+    landed = spark.read.parquet(work)
+    flat = landed.filter(F.col("error").isNull()).drop("error")
+    paths = {
+        "observations": f"{out_dir}/observations",
+        "rejected_rows": f"{out_dir}/rejected_rows",
+        "fetch_errors": f"{out_dir}/fetch_errors",
+    }
+    payloads.observations_from_flat(flat).write.mode("overwrite").partitionBy("year").parquet(paths["observations"])
+    payloads.rejected_rows(flat).write.mode("overwrite").parquet(paths["rejected_rows"])
+    landed.filter(F.col("error").isNotNull()).select(
+        "fetch_id", "run_id", "series_id", "http_status", "error", "landed_at"
+    ).write.mode("overwrite").parquet(paths["fetch_errors"])
     return paths
 
 
+def read_fetch_errors(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, path, schema.struct(
+        ("fetch_id", schema.L), ("run_id", schema.L), ("series_id", schema.S), ("http_status", schema.I),
+        ("error", schema.S), ("landed_at", schema.TS),
+    ))
+
+
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schema.OBSERVATIONS).select(
         *[f.name for f in schema.OBSERVATIONS.fields]
@@ -119,8 +122,12 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean observations of every landed response, computed without writing."""
-    return payloads.observations(_payloads(spark, data_dir))
+    """Clean observations of every landed response, computed without writing.
+
+    Repeated landings are kept: every caller reduces by key with a first or
+    last arrival or a distinct count, which copies do not change.
+    """
+    return payloads.observations(_payloads(spark, data_dir), copies=True)
 
 
 DEDUPE_CARRY = ("period_date", "value", "series_name")
@@ -189,7 +196,7 @@ def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_series_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per provider and landing day: exact responses and approximate distinct series."""
-    good = payloads.usable(_payloads(spark, data_dir)).select("fetch_id", "series_id", "landed_at")
+    good = payloads.usable(_payloads(spark, data_dir), copies=True).select("fetch_id", "series_id", "landed_at")
     cat = read_table(spark, data_dir, "indicator_series").select("series_id", "provider_code")
     rows = good.join(cat, "series_id", "inner").withColumn("landing_day", F.to_date("landed_at"))
     return rows.groupBy("provider_code", "landing_day").agg(

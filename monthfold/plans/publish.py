@@ -63,7 +63,7 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, load_time=DEFAULT_LOAD_TIME)
     props = {"driver": DERBY_DRIVER}
     store = read_table(spark, data_dir, "indicator_store")
     jdbc.create_keyed_table(spark, store, url, "INDICATOR_STORE", props)
-    obs = payloads.observations(read_table(spark, data_dir, "api_payloads"))
+    obs = payloads.observations(read_table(spark, data_dir, "api_payloads"), copies=True)
     batch = batch_with_derived(first_observations(obs))
     batch = batch.select(
         F.xxhash64("series_id", "period_label").alias("id"), "series_id", "period_label", "value",

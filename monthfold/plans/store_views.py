@@ -129,7 +129,7 @@ def normalize_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     from monthfold.sources import payloads
 
     stored = _store(spark, data_dir).select("period_label")
-    received = payloads.flatten(read_table(spark, data_dir, "api_payloads")).select("period_label")
+    received = payloads.flatten(read_table(spark, data_dir, "api_payloads"), copies=True).select("period_label")
     labels = stored.unionByName(received).filter(F.col("period_label").isNotNull()).distinct()
     label = F.col("period_label")
     return labels.select(

@@ -29,76 +29,141 @@ def distinct_responses(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["fetch_id"])
 
 
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Spread landed rows over every core before parsing when the scan has few splits.
+
+    Parsing bodies is the CPU-heavy step.  A large landing table already
+    scans as many splits; a small one stored as one row group would parse in
+    a single task, so it is hash-partitioned on ``fetch_id`` first.  Only
+    plan metadata is consulted.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores, "fetch_id")
+    return payloads
+
+
 def _parse(body: Column) -> Column:
     return F.from_json(
         body, schema.BODY, {"columnNameOfCorruptRecord": schema.CORRUPT_FIELD, "mode": "PERMISSIVE"}
     )
 
 
-def classify(responses: DataFrame) -> DataFrame:
-    """Add the parsed body ``doc`` and ``error`` (NULL when usable).
-
-    ``error`` is the first that applies: ``http`` for a status other than 200,
-    ``json`` when the body is NULL or not a JSON object, ``no_periods`` when
-    the object has no ``periods`` array.
-    """
-    doc = F.col("doc")
-    is_object = F.when(
-        doc.isNull(), F.lit(False)
-    ).when(
+def _error(doc: Column) -> Column:
+    """The first failure that applies to a parsed response, or NULL."""
+    is_object = F.when(doc.isNull(), F.lit(False)).when(
         doc[schema.CORRUPT_FIELD].isNull(), F.lit(True)
     ).otherwise(F.json_object_keys(F.col("body")).isNotNull())
-    error = (
+    return (
         F.when(F.col("http_status") != 200, F.lit(HTTP))
         .when(~is_object, F.lit(JSON))
         .when(doc["periods"].isNull(), F.lit(NO_PERIODS))
         .otherwise(F.lit(None).cast("string"))
     )
-    parsed = responses.withColumn(
-        "doc", F.when(F.col("http_status") == 200, _parse(F.col("body")))
-    )
-    return parsed.withColumn("error", error)
 
 
-def fetch_errors(payloads: DataFrame) -> DataFrame:
+def _parsed(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("doc", F.when(F.col("http_status") == 200, _parse(F.col("body"))))
+
+
+def classify(responses: DataFrame) -> DataFrame:
+    """Add the parsed body ``doc``, ``error`` (NULL when usable) and ``n_periods``.
+
+    ``error`` is the first that applies: ``http`` for a status other than 200,
+    ``json`` when the body is NULL or not a JSON object, ``no_periods`` when
+    the object has no ``periods`` array.  The status comes out of a generator
+    over a one-element array, so a filter on it cannot be pushed below the
+    parse and bodies are parsed exactly once.
+    """
+    doc = F.col("doc")
+    status = F.array(F.struct(_error(doc).alias("error"), F.size(doc["periods"]).alias("n_periods")))
+    return _parsed(responses).select("*", F.inline(status))
+
+
+def fetch_errors(payloads: DataFrame, copies: bool = False) -> DataFrame:
     """One row per landed response that cannot be loaded, with its error kind."""
+    rows = spread_for_parsing(payloads) if copies else distinct_responses(payloads)
     return (
-        classify(distinct_responses(payloads))
+        classify(rows)
         .filter(F.col("error").isNotNull())
         .select("fetch_id", "run_id", "series_id", "http_status", "error", "landed_at")
     )
 
 
-def usable(payloads: DataFrame) -> DataFrame:
-    """Usable responses, each once, with the parsed body in ``doc``."""
-    return classify(distinct_responses(payloads)).filter(F.col("error").isNull())
+def usable(payloads: DataFrame, copies: bool = False) -> DataFrame:
+    """Usable responses with the parsed body in ``doc``, each once unless ``copies``."""
+    rows = spread_for_parsing(payloads) if copies else distinct_responses(payloads)
+    return classify(rows).filter(F.col("error").isNull())
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    """One raw row per ``periods`` element of usable, classified responses.
+    """One raw row per ``periods`` element of the usable responses among ``responses``.
 
     Text stays as received: ``period_label`` is the element's name,
     ``value_text`` the first of its values and ``series_name`` the name of the
-    first ``config.series`` entry.  Empty ``periods`` give no rows.
+    first ``config.series`` entry.  Empty ``periods`` give no rows.  The
+    elements are generated straight from the parse, and unusable responses
+    generate none, so bodies are parsed once.
     """
-    first_series = F.get(F.col("doc.config.series"), 0)
-    exploded = responses.select(
-        *[c for c in _RESPONSE_COLUMNS],
-        first_series["name"].alias("series_name"),
-        F.posexplode(F.col("doc.periods")).alias("period_index", "element"),
+    parsed = responses if "doc" in responses.columns else _parsed(responses)
+    doc = F.col("doc")
+    error = F.col("error") if "error" in parsed.columns else _error(doc)
+    elements = F.when(
+        error.isNull(),
+        F.transform(
+            doc["periods"],
+            lambda e, i: F.struct(
+                i.alias("period_index"), e["name"].alias("period_label"), F.get(e["values"], 0).alias("value_text")
+            ),
+        ),
     )
-    return exploded.select(
+    return parsed.select(
         *_RESPONSE_COLUMNS,
-        F.col("period_index").cast("int").alias("period_index"),
-        F.col("element.name").alias("period_label"),
-        F.get(F.col("element.values"), 0).alias("value_text"),
-        "series_name",
+        F.get(doc["config"]["series"], 0)["name"].alias("series_name"),
+        F.inline(elements),
+    ).select(*_RESPONSE_COLUMNS, "period_index", "period_label", "value_text", "series_name")
+
+
+def landed_rows(payloads: DataFrame) -> DataFrame:
+    """Raw period rows and failed responses in one pass over the bodies.
+
+    Each response once; a usable response yields one row per ``periods``
+    element with ``error`` NULL, an unusable one yields a single row with its
+    ``error`` and NULL period fields.
+    """
+    parsed = _parsed(distinct_responses(payloads))
+    doc = F.col("doc")
+    error = _error(doc)
+    empty = F.lit(None)
+    elements = F.when(
+        error.isNull(),
+        F.transform(
+            doc["periods"],
+            lambda e, i: F.struct(
+                i.alias("period_index"), e["name"].alias("period_label"),
+                F.get(e["values"], 0).alias("value_text"), empty.cast("string").alias("error"),
+            ),
+        ),
+    ).otherwise(
+        F.array(F.struct(
+            empty.cast("int").alias("period_index"), empty.cast("string").alias("period_label"),
+            empty.cast("string").alias("value_text"), error.alias("error"),
+        ))
+    )
+    return parsed.select(
+        *_RESPONSE_COLUMNS, F.get(doc["config"]["series"], 0)["name"].alias("series_name"), F.inline(elements)
     )
 
 
-def flatten(payloads: DataFrame) -> DataFrame:
-    """Raw period rows of every usable response in ``api_payloads``."""
-    return flatten_responses(usable(payloads))
+def flatten(payloads: DataFrame, copies: bool = False) -> DataFrame:
+    """Raw period rows of every usable response in ``api_payloads``.
+
+    With ``copies`` set, repeated landings of a response are not removed;
+    callers whose result does not change with copies (first or last arrival,
+    distinct counts) use it to skip a shuffle of the raw bodies.
+    """
+    rows = spread_for_parsing(payloads) if copies else distinct_responses(payloads)
+    return flatten_responses(rows)
 
 
 def with_value(flat: DataFrame) -> DataFrame:
@@ -131,9 +196,12 @@ def observations_from_flat(flat: DataFrame) -> DataFrame:
     return rows.select(*[f.name for f in schema.OBSERVATIONS.fields])
 
 
-def observations(payloads: DataFrame) -> DataFrame:
-    """Clean observations of every usable response, one per received period."""
-    return observations_from_flat(flatten(payloads))
+def observations(payloads: DataFrame, copies: bool = False) -> DataFrame:
+    """Clean observations of every usable response, one per received period.
+
+    ``copies`` keeps repeated landings (see :func:`flatten`).
+    """
+    return observations_from_flat(flatten(payloads, copies))
 
 
 def rejected_rows(flat: DataFrame) -> DataFrame:

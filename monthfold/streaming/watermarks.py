@@ -47,7 +47,7 @@ def apply_landed(spark: SparkSession, path: str, landed: DataFrame, change: str,
     if state == "staged":
         store_io.replace_years(spark, path, change, None, MARKS, "bucket")
         return
-    obs = payloads.observations(landed)
+    obs = payloads.observations(landed, copies=True)
     received = obs.groupBy("series_id").agg(F.max(F.struct("period_date", "period_label")).alias("r"))
     current = read_marks(spark, path)
     j = current.join(received, "series_id", "right")
