@@ -178,10 +178,20 @@ def _as_date(as_of) -> Column:
     return F.lit(as_of)
 
 
-def freshness(store: DataFrame, as_of) -> DataFrame:
-    """Per (series, stored name): rows, first and last month, last load, age and status."""
+def freshness(store: DataFrame, as_of, order: str = "date") -> DataFrame:
+    """Per (series, stored name): rows, first and last month, last load, age and status.
+
+    With ``order="label"`` the first and last months are the smallest and
+    largest labels compared as text, over every label, as text-sorted stores
+    reported them.
+    """
     rows = periods.with_period(store)
-    dated = F.when(F.col("period_date").isNotNull(), F.struct("period_date", "period_label"))
+    if order == "date":
+        dated = F.when(F.col("period_date").isNotNull(), F.struct("period_date", "period_label"))
+    elif order == "label":
+        dated = F.struct("period_label")
+    else:
+        raise ValueError(f"order must be 'date' or 'label', not {order!r}")
     out = rows.groupBy("series_id", "series_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(dated)["period_label"].alias("first_period"),

@@ -324,3 +324,11 @@ def test_merge_keeps_name_and_id_and_lets_null_overwrite(spark):
     assert out[("fx", "Mar.2020")].action == "insert" and out[("fx", "Mar.2020")].series_name == "new"
     assert out[("cpi", "Ene.2020")].action == "keep" and out[("cpi", "Ene.2020")].loaded_at == T0
     assert len(out) == 4
+
+
+def test_freshness_span_by_label_text(spark):
+    store = twelve_months(spark)
+    by_date = views.freshness(store, "2027-01-01").first()
+    by_label = views.freshness(store, "2027-01-01", order="label").first()
+    assert (by_date.first_period, by_date.last_period) == ("Ene.2020", "Dic.2020")
+    assert (by_label.first_period, by_label.last_period) == ("Abr.2020", "Sep.2020")
