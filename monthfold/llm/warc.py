@@ -22,6 +22,8 @@ from monthfold.llm.pieces import text_slices
 
 #: One read spans at most so many bytes, and skips at most so many between records.
 MOST_READ, MOST_GAP = 8 << 20, 64 << 10
+#: Bytes of records that one task reads.
+TASK_BYTES = 32 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id long, url string, digest string, record_type string, path string, offset long, length long"
 
@@ -130,7 +132,9 @@ def read_records(index: DataFrame, payload: bool = True) -> DataFrame:
     revisit's response) and, if asked for, payload.  Payloads are checked
     against their digests.
     """
-    rows = index.select("path", "offset", "length").repartitionByRange("path", "offset")
+    rows = index.select("path", "offset", "length")
+    tasks = 1 + (rows.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    rows = rows.repartitionByRange(int(tasks), "path", "offset")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
