@@ -9,7 +9,6 @@ place, so any of them can be read alone.
 from __future__ import annotations
 
 import functools
-import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
 
@@ -30,18 +29,47 @@ HEADER = struct.Struct("<4s4xQQQQQ")
 NO_KEY = np.iinfo(np.int64).min
 
 
+class JoinedPieces:
+    """Encodes many pieces with one call of a ``tokenizers`` model.
+
+    A line feed between pieces is a token of its own, so the ids fall apart at
+    it again; pieces with white space inside are encoded one by one.
+    """
+
+    GROUP = 2000
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self._model = Tokenizer.from_file(path)
+        (self._between,) = self._one("\n")
+
+    def _one(self, text: str) -> list[int]:
+        return self._model.encode(text, add_special_tokens=False).ids
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        found: list[list[int] | None] = [None] * len(pieces)
+        plain = [i for i, piece in enumerate(pieces) if piece.removeprefix(" ").split() == [piece.removeprefix(" ")]]
+        for start in range(0, len(plain), self.GROUP):
+            group = plain[start : start + self.GROUP]
+            ids = np.array(self._one("\n".join(pieces[i] for i in group)))
+            ends = np.flatnonzero(ids == self._between).tolist() + [len(ids)]
+            if len(ends) == len(group):
+                ids, begin = ids.tolist(), 0
+                for i, end in zip(group, ends):
+                    found[i] = ids[begin:end]
+                    begin = end + 1
+        return [self._one(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
+
+
 @functools.lru_cache(maxsize=2)
 def json_encoder(path: str) -> PieceEncoder:
     """Encoder of a ``tokenizers`` file, one per worker process.
 
-    Its pre-tokenizer must start a new piece at every space before a word, as
-    byte-level ones do.
+    Its pre-tokenizer must start a new piece at every space before a word and
+    keep a line feed between words apart, as byte-level ones do.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    model = Tokenizer.from_file(path)
-    return PieceEncoder(lambda pieces: [e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)])
+    return PieceEncoder(JoinedPieces(path))
 
 
 def frame_bytes(keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -155,6 +183,6 @@ def read_token_files(spark: SparkSession, frames: DataFrame, key: str = "doc_id"
                     names=[key, "start", "n_tokens", "token_ids"],
                 )
 
-    # Frames are equal in size, so dealing them out evenly balances the tasks.
-    spread = frames.repartition(F.col("path"), F.col("offset"))
+    # Frames are about equal in size; their rows are too small for Spark to tell.
+    spread = frames.repartition(max(1, frames.count() // 4), "path", "offset")
     return spread.mapInArrow(run, f"{key} long, start long, n_tokens long, token_ids binary")
