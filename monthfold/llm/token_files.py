@@ -9,6 +9,7 @@ place, so any of them can be read alone.
 from __future__ import annotations
 
 import functools
+import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthfold.llm import shared_files, simple8b
-from monthfold.llm.pieces import PieceEncoder, text_slices
+from monthfold.llm.pieces import PieceEncoder, PieceMemory, text_slices
 
 FRAME_IDS = 1 << 20
 MAGIC = b"TOK8"
@@ -32,22 +33,33 @@ NO_KEY = np.iinfo(np.int64).min
 class JoinedPieces:
     """Encodes many pieces with one call of a ``tokenizers`` model.
 
-    A line feed between pieces is a token of its own, so the ids fall apart at
-    it again; pieces with white space inside are encoded one by one.
+    A word and the marks after it are tokenised apart, so that a word is encoded
+    once whatever follows it.  A line feed between pieces is a token of its own,
+    so the ids fall apart at it again; pieces with white space inside are
+    encoded one by one.
     """
 
     GROUP = 2000
+    WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([^\w\s'].*)", re.DOTALL)
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_file(path)
         (self._between,) = self._one("\n")
+        self._parts = PieceMemory()
 
     def _one(self, text: str) -> list[int]:
         return self._model.encode(text, add_special_tokens=False).ids
 
     def __call__(self, pieces: list[str]) -> list[list[int]]:
+        split = self.WORD_AND_MARKS.fullmatch
+        parts = [found.groups() if (found := split(piece)) else (piece,) for piece in pieces]
+        different = list({part: None for own in parts for part in own})
+        ids = dict(zip(different, self._parts.look_up(different, self._encode)))
+        return [ids[own[0]] + ids[own[1]] if len(own) > 1 else ids[own[0]] for own in parts]
+
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
         found: list[list[int] | None] = [None] * len(pieces)
         plain = [i for i, piece in enumerate(pieces) if piece.removeprefix(" ").split() == [piece.removeprefix(" ")]]
         for start in range(0, len(plain), self.GROUP):
