@@ -22,7 +22,7 @@ def create(folder: str, suffix: str):
     path = f"{folder}/{uuid.uuid4().hex}{suffix}"
     system, place = _resolve(path)
     system.create_dir(place.rpartition("/")[0], recursive=True)
-    return path, system.open_output_stream(place)
+    return path, system.open_output_stream(place, compression=None)
 
 
 def open_at(path: str):

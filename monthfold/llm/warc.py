@@ -8,6 +8,7 @@ join neighbouring records into one read, and never scan an archive.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -33,7 +34,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, response_id: int, date: str) -> bytes:
-    """One record: a response, or a revisit where ``response_id`` is another page's."""
+    """One record, compressed by itself: a response, or a revisit where ``response_id`` is another page's."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     fresh = response_id == page_id
     block = http.encode() + (payload if fresh else b"")
@@ -50,12 +51,13 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, res
     ]
     if not fresh:
         head += [f"WARC-Refers-To: <urn:page:{response_id}>", f"WARC-Profile: {REVISIT_PROFILE}"]
-    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    record = "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    return gzip.compress(record, compresslevel=4, mtime=0)
 
 
 def parse_record(data: bytes) -> dict:
     """Headers (by lower-case name) and payload of a record; a revisit has no payload."""
-    head, _, rest = data.partition(b"\r\n\r\n")
+    head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     lines = head.decode().split("\r\n")
     if not lines[0].startswith("WARC/"):
         raise ValueError("not the start of a record")
@@ -88,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_from: int =
         for batch in batches:
             for part in text_slices(batch, "html"):
                 if out is None:
-                    path, out = shared_files.create(f"{folder}/archives", ".warc")
+                    path, out = shared_files.create(f"{folder}/archives", ".warc.gz")
                 index = []
                 for page_id, url, html, response_id in zip(*(column.to_pylist() for column in part.columns)):
                     body = (html or "").encode()
