@@ -98,7 +98,7 @@ def mix(
         return F.xxhash64(F.lit(seed), F.col(full), row_key)
 
     last = sizes.join(plan.where("rest > 0"), names).withColumn("turn", turn("full", F.col("key")))
-    last = last.withColumn("range", F.shiftright("turn", 48))
+    last = last.withColumn("range", F.shiftright("turn", 52))
     totals = last.groupBy(*names, "range").agg(F.sum("tokens").alias("tokens"))
     running = Window.partitionBy(*names).orderBy("range")
     totals = totals.withColumn("before", F.sum("tokens").over(running) - F.col("tokens"))
