@@ -9,6 +9,7 @@ a text's pieces gives the text back.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -85,7 +86,7 @@ class PieceMemory:
     forgotten, so frequent pieces stay and memory doesn't grow with the data.
     """
 
-    def __init__(self, most: int = 250_000):
+    def __init__(self, most: int = 350_000):
         self._most, self._recent, self._older = most, {}, {}
 
     def look_up(self, pieces: list[str], compute: Callable[[list[str]], list]) -> list:
@@ -93,13 +94,10 @@ class PieceMemory:
         if len(self._recent) > self._most:
             self._older, self._recent = self._recent, {}
         recent, older = self._recent, self._older
-        missing = []
-        for piece in pieces:
-            if piece not in recent:
-                if piece in older:
-                    recent[piece] = older[piece]
-                else:
-                    missing.append(piece)
+        missing = [piece for piece in pieces if piece not in recent]
+        if older:
+            recent.update((piece, older[piece]) for piece in missing if piece in older)
+            missing = [piece for piece in missing if piece not in recent]
         recent.update(zip(missing, compute(missing), strict=True))
         return [recent[piece] for piece in pieces]
 
@@ -114,8 +112,8 @@ class PieceEncoder:
         """All ids of the texts in order, and the number of ids of each text."""
         pieces, codes, counts = cut(texts, BEFORE_LAST_SPACE)
         packed = self._memory.look_up(
-            pieces, lambda new: [np.array(ids, dtype="<u4").tobytes() for ids in self._encode(new)]
+            pieces, lambda new: [array("I", ids).tobytes() for ids in self._encode(new)]
         )
         lengths = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
-        ids = gather(np.frombuffer(b"".join(packed), dtype="<u4"), lengths, codes)
+        ids = gather(np.frombuffer(b"".join(packed), dtype=np.uint32), lengths, codes)
         return ids, sums(lengths[codes], counts)

@@ -140,7 +140,7 @@ def write_token_files(
             held, waiting = [], 0
 
         for batch in batches:
-            for rows in text_slices(batch, "text", 4 << 20):
+            for rows in text_slices(batch, "text", 8 << 20):
                 if out is None:
                     path, out = shared_files.create(f"{folder}/files", ".tok")
                 ids, counts = encode(rows.column("text"))
