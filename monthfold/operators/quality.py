@@ -180,7 +180,7 @@ def findings(runs: DataFrame, batch: DataFrame, rules: DataFrame, limit: float =
         F.col("nulls").alias("n"),
     )
     dup_rows = duplicate_counts(runs, batch).filter(F.col("duplicates") > 0).select(
-        "run_id", F.lit("duplicates").alias("check_name"), F.lit("info").alias("severity"),
+        "run_id", F.lit("duplicates").alias("check_name"), F.lit(WARNING).alias("severity"),
         F.col("duplicates").alias("n"),
     )
     range_rows = range_check(deduplicated(batch), rules).groupBy("run_id").agg(

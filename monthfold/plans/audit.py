@@ -72,10 +72,15 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """De-duplicated rows of the runs that pass; every finding is kept under ``out_dir``."""
     runs, pay = _inputs(spark, data_dir)
-    out = quality.validate(runs, received_batch(pay))
-    return out.select("run_id", "fetch_id", "period_index", "series_id", "period_label", "value", "series_name")
+    folder = out_dir or new_workspace(spark, "validation")
+    batch = received_batch(pay)
+    batch.write.parquet(f"{folder}/batch")
+    batch = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
+    quality.findings(runs, batch, read_table(spark, data_dir, "range_rules")).write.parquet(f"{folder}/findings")
+    return quality.validate(runs, batch)
 
 
 def gate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +90,7 @@ def gate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _status(runs: DataFrame, pay: DataFrame) -> DataFrame:
-    return run_ops.run_status(runs, pay, payloads.fetch_errors(pay, copies=True))
+    return run_ops.run_status(runs, pay, payloads.fetch_errors(pay))
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:

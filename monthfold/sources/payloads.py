@@ -29,20 +29,6 @@ def distinct_responses(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["fetch_id"])
 
 
-def spread_for_parsing(payloads: DataFrame) -> DataFrame:
-    """Spread landed rows over every core before parsing when the scan has few splits.
-
-    Parsing bodies is the CPU-heavy step.  A large landing table already
-    scans as many splits; a small one stored as one row group would parse in
-    a single task, so it is hash-partitioned on ``fetch_id`` first.  Only
-    plan metadata is consulted.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores, "fetch_id")
-    return payloads
-
-
 def _parse(body: Column) -> Column:
     return F.from_json(
         body, schema.BODY, {"columnNameOfCorruptRecord": schema.CORRUPT_FIELD, "mode": "PERMISSIVE"}
@@ -80,19 +66,22 @@ def classify(responses: DataFrame) -> DataFrame:
     return _parsed(responses).select("*", F.inline(status))
 
 
-def fetch_errors(payloads: DataFrame, copies: bool = False) -> DataFrame:
-    """One row per landed response that cannot be loaded, with its error kind."""
-    rows = spread_for_parsing(payloads) if copies else distinct_responses(payloads)
-    return (
-        classify(rows)
+def fetch_errors(payloads: DataFrame) -> DataFrame:
+    """One row per landed response that cannot be loaded, with its error kind.
+
+    Copies are removed among the few failures, so no body is shuffled.
+    """
+    failed = (
+        classify(payloads)
         .filter(F.col("error").isNotNull())
         .select("fetch_id", "run_id", "series_id", "http_status", "error", "landed_at")
     )
+    return failed.dropDuplicates(["fetch_id"])
 
 
 def usable(payloads: DataFrame, copies: bool = False) -> DataFrame:
     """Usable responses with the parsed body in ``doc``, each once unless ``copies``."""
-    rows = spread_for_parsing(payloads) if copies else distinct_responses(payloads)
+    rows = payloads if copies else distinct_responses(payloads)
     return classify(rows).filter(F.col("error").isNull())
 
 
@@ -131,7 +120,7 @@ def landed_rows(payloads: DataFrame) -> DataFrame:
     element with ``error`` NULL, an unusable one yields a single row with its
     ``error`` and NULL period fields.
     """
-    parsed = _parsed(distinct_responses(payloads))
+    parsed = _parsed(payloads)
     doc = F.col("doc")
     error = _error(doc)
     empty = F.lit(None)
@@ -152,7 +141,7 @@ def landed_rows(payloads: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *_RESPONSE_COLUMNS, F.get(doc["config"]["series"], 0)["name"].alias("series_name"), F.inline(elements)
-    )
+    ).dropDuplicates(["fetch_id", "period_index"])
 
 
 def flatten(payloads: DataFrame, copies: bool = False) -> DataFrame:
@@ -160,10 +149,11 @@ def flatten(payloads: DataFrame, copies: bool = False) -> DataFrame:
 
     With ``copies`` set, repeated landings of a response are not removed;
     callers whose result does not change with copies (first or last arrival,
-    distinct counts) use it to skip a shuffle of the raw bodies.
+    distinct counts) use it to skip a shuffle.  Copies are removed among the
+    parsed period rows, so no body is shuffled.
     """
-    rows = spread_for_parsing(payloads) if copies else distinct_responses(payloads)
-    return flatten_responses(rows)
+    rows = flatten_responses(payloads)
+    return rows if copies else rows.dropDuplicates(["fetch_id", "period_index"])
 
 
 def with_value(flat: DataFrame) -> DataFrame:
