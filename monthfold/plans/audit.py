@@ -80,7 +80,8 @@ def validate_batch(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     batch.write.parquet(f"{folder}/batch")
     batch = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
     quality.findings(runs, batch, read_table(spark, data_dir, "range_rules")).write.parquet(f"{folder}/findings")
-    return quality.validate(runs, batch)
+    out = quality.validate(runs, batch)
+    return out.select("run_id", "fetch_id", "period_index", "series_id", "period_label", "value", "series_name")
 
 
 def gate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
