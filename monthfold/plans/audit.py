@@ -99,6 +99,15 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _status(runs, pay)
 
 
+def fetch_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests of every run that are worth sending again."""
+    return run_ops.retry_plan(
+        payloads.classify(read_table(spark, data_dir, "api_payloads")),
+        read_table(spark, data_dir, "indicator_series"),
+        read_table(spark, data_dir, "providers"),
+    )
+
+
 def loaded_batches(pay: DataFrame) -> DataFrame:
     """Per run: its clean observations, first arrival per (series, period)."""
     obs = payloads.observations(pay, copies=True)
@@ -346,3 +355,18 @@ RUN_AUDIT_SQL = (
     "coalesce(t.series, 0) AS series, coalesce(du.d, 0) AS duplicates, coalesce(t.outliers, 0) AS outliers "
     "FROM fetch_runs f JOIN st ON f.run_id = st.run_id LEFT JOIN tot t ON f.run_id = t.run_id LEFT JOIN du ON f.run_id = du.run_id"
 )
+
+FETCH_RETRY_PLAN_SQL = f"""
+WITH {RESPONSES},
+requests AS (
+    SELECT run_id, series_id, request_start, request_end, count(*) AS failures,
+           last(error ORDER BY landed_at, fetch_id) AS last_error,
+           last(http_status ORDER BY landed_at, fetch_id) AS last_status
+    FROM classified GROUP BY ALL HAVING count(*) = count(error)
+)
+SELECT run_id, series_id, request_start AS start_period, request_end AS end_period,
+       base_url || '/' || source_code || '/' || response_format || '/' || request_start || '/' || request_end AS url,
+       failures, last_error, last_status
+FROM requests JOIN indicator_series USING (series_id) JOIN providers USING (provider_code)
+WHERE {api_date('request_start')} <= {api_date('request_end')}
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold import schema
-from monthfold.operators import quality, windows
-from monthfold.plans.sql_parts import CLEANED, OBSERVATIONS, RESPONSES, label_error
+from monthfold.operators import merge, quality, windows
+from monthfold.plans.sql_parts import CLEANED, OBSERVATIONS, RESPONSES, date_api, label_error
 from monthfold.session import new_workspace
 from monthfold.sources import payloads
 from monthfold.sources.tables import read_parquet, read_table
@@ -194,6 +194,12 @@ def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.filter(F.col("distinct_values") >= 2)
 
 
+def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per received series: which months the store misses or holds with an older value."""
+    newest = quality.last_arrival(observations(spark, data_dir), merge.KEY, ["period_date", "value"])
+    return merge.reconcile(newest, read_table(spark, data_dir, "indicator_store"))
+
+
 def approx_series_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per provider and landing day: exact responses and approximate distinct series."""
     good = payloads.usable(_payloads(spark, data_dir), copies=True).select("fetch_id", "series_id", "landed_at")
@@ -273,3 +279,20 @@ VALUE_REVISIONS_SQL = (
     "min(value) AS min_value, max(value) AS max_value FROM obs GROUP BY series_id, period_label) "
     "SELECT * FROM g WHERE distinct_values >= 2"
 )
+
+RECONCILE_STORE_SQL = f"""
+WITH {OBSERVATIONS},
+newest AS (
+    SELECT * FROM obs
+    QUALIFY row_number() OVER (PARTITION BY series_id, period_label ORDER BY landed_at DESC, fetch_id DESC, period_index DESC) = 1
+),
+j AS (
+    SELECT n.series_id, n.period_date, s.id IS NULL AS missing, n.value IS NOT DISTINCT FROM s.value AS matching
+    FROM newest n LEFT JOIN indicator_store s ON s.series_id = n.series_id AND s.period_label = n.period_label
+),
+d AS (SELECT *, CASE WHEN missing OR NOT matching THEN period_date END AS reload FROM j)
+SELECT series_id, count(*) AS received, count_if(NOT missing AND matching) AS matching,
+       count_if(NOT missing AND NOT matching) AS stale, count_if(missing) AS missing,
+       {date_api('min(reload)')} AS reload_start, {date_api('max(reload)')} AS reload_end
+FROM d GROUP BY series_id
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.functions import periods
-from monthfold.operators import views, windows
+from monthfold.operators import patterns, views, windows
 from monthfold.plans.sql_parts import NAMES, date_api, date_label, label_error, parsed
 from monthfold.sources.tables import read_table
 
@@ -124,6 +124,18 @@ def label_order_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("series_id", "period_label", "value", "pct_change", "moving_avg_3")
 
 
+def seasonal_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.seasonal_adjust(_store(spark, data_dir))
+
+
+def lead_lag_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.lead_lag(_store(spark, data_dir))
+
+
+def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.forecast(_store(spark, data_dir))
+
+
 def normalize_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct label of the store and of received data, parsed."""
     from monthfold.sources import payloads
@@ -338,3 +350,38 @@ LABEL_ORDER_ENRICH_SQL = (
     "FROM (SELECT *, lag(value) OVER w AS p, avg(value) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3 "
     "FROM indicator_store WINDOW w AS (PARTITION BY series_id ORDER BY period_label))"
 )
+
+SEASONAL_ADJUST_SQL = f"""
+WITH {parsed('indicator_store')},
+v AS (SELECT series_id, period_label, period_date, value FROM parsed WHERE period_date IS NOT NULL AND value IS NOT NULL),
+around AS (
+    SELECT a.series_id, a.period_date, count(*) AS n,
+           sum(b.value * CASE WHEN abs(datediff('month', a.period_date, b.period_date)) = 6 THEN 0.5 ELSE 1 END) / 12 AS mean
+    FROM v a JOIN v b ON a.series_id = b.series_id AND abs(datediff('month', a.period_date, b.period_date)) <= 6
+    GROUP BY ALL
+),
+t AS (SELECT v.*, CASE WHEN n = 13 THEN mean END AS trend FROM v JOIN around USING (series_id, period_date)),
+medians AS (SELECT series_id, month(period_date) AS m, median(value - trend) AS d FROM t GROUP BY ALL),
+levels AS (SELECT series_id, avg(d) AS level FROM medians GROUP BY ALL HAVING count(d) = 12)
+SELECT t.series_id, period_label, period_date, value, trend, value - (d - level) AS adjusted
+FROM t LEFT JOIN medians ON medians.series_id = t.series_id AND m = month(period_date)
+LEFT JOIN levels ON levels.series_id = t.series_id
+"""
+
+LEAD_LAG_SCAN_SQL = f"""
+WITH {parsed('indicator_store')},
+v AS (SELECT * FROM parsed WHERE period_date IS NOT NULL),
+y AS (SELECT period_date AS month, value AS y FROM v WHERE series_id = 'cpi_headline_monthly' AND value IS NOT NULL),
+c AS (SELECT series_id, period_date, value, lag(value) OVER (PARTITION BY series_id ORDER BY period_date) AS before FROM v),
+x AS (SELECT series_id, period_date, round((value / before - 1) * 100, 6) AS x FROM c
+      WHERE series_id <> 'cpi_headline_monthly' AND value IS NOT NULL AND before <> 0),
+p AS (SELECT series_id, k, x, y FROM x, range(13) r(k), y WHERE month = period_date + to_months(CAST(k AS INTEGER))),
+r AS (SELECT *,
+      rank() OVER (PARTITION BY series_id, k ORDER BY x) + count(*) OVER (PARTITION BY series_id, k, x) / 2.0 AS rx,
+      rank() OVER (PARTITION BY series_id, k ORDER BY y) + count(*) OVER (PARTITION BY series_id, k, y) / 2.0 AS ry FROM p),
+g AS (SELECT series_id, k, corr(rx, ry) AS correlation, count(*) AS n FROM r GROUP BY ALL
+      HAVING count(*) >= 24 AND min(x) < max(x) AND min(y) < max(y)),
+top AS (SELECT *, max(abs(correlation)) OVER (PARTITION BY series_id) AS best FROM g)
+SELECT series_id, CAST(min(k) AS INTEGER) AS lag_months, arg_min(correlation, k) AS correlation, arg_min(n, k) AS n
+FROM top WHERE abs(correlation) >= best - 1e-9 GROUP BY series_id
+"""

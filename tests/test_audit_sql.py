@@ -21,6 +21,7 @@ CASES = {
     "run_status": (audit.run_status, audit.RUN_STATUS_SQL),
     "run_summary": (audit.run_summary, audit.RUN_SUMMARY_SQL),
     "missing_series": (audit.missing_series, audit.MISSING_SERIES_SQL),
+    "fetch_retry_plan": (audit.fetch_retry_plan, audit.FETCH_RETRY_PLAN_SQL),
     "run_audit": (audit.run_audit, audit.RUN_AUDIT_SQL),
 }
 

@@ -18,6 +18,7 @@ CASES = {
     "dedupe_first": (ingest.dedupe_first, ingest.DEDUPE_FIRST_SQL),
     "transform_batches": (ingest.transform_batches, ingest.TRANSFORM_BATCHES_SQL),
     "stamp_rows": (ingest.stamp_rows, ingest.STAMP_ROWS_SQL),
+    "reconcile_store": (ingest.reconcile_store, ingest.RECONCILE_STORE_SQL),
     "value_revisions": (ingest.value_revisions, ingest.VALUE_REVISIONS_SQL),
 }
 

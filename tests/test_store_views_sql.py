@@ -30,6 +30,8 @@ CASES = {
     "rules_check": (sv.rules_check, sv.RULES_CHECK_SQL),
     "pct_change": (sv.pct_change, sv.PCT_CHANGE_SQL),
     "moving_avg": (sv.moving_avg, sv.MOVING_AVG_SQL),
+    "seasonal_adjust": (sv.seasonal_adjust, sv.SEASONAL_ADJUST_SQL),
+    "lead_lag_scan": (sv.lead_lag_scan, sv.LEAD_LAG_SCAN_SQL),
     "label_order_enrich": (sv.label_order_enrich, sv.LABEL_ORDER_ENRICH_SQL),
 }
 
