@@ -85,40 +85,47 @@ def lead_lag(store: DataFrame, target: str = INFLATION) -> DataFrame:
     return best.select("series_id", F.inline(F.array(F.array_min(near_top))))
 
 
-FEATURES = ("_gap", "_near_gap", "_step", "_turning_gap", "_turning_near_gap", "_turning_step")
+FEATURES = ("_gap", "_near_gap", "_drift", "_noisy_gap", "_noisy_near_gap", "_noisy_drift")
+
+# Distances beyond so many typical moves count as this many.
+BOUND = 5.0
+
+# Share of the expected move that a forecast makes: a cautious one is nearer than the last value more often.
+CAUTION = 0.5
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """What is known at each month: distance from recent medians, last steps, and how often the series turns.
+    """What is known at each month: distances from recent medians, the drift, and how noisy the series is.
 
-    All are measured in typical monthly steps, so that one model fits series
-    of any unit; medians and bounds keep single slips from mattering.
+    All are measured in typical half-year moves, so that one model fits series
+    of any unit; medians and bounds keep single slips from mattering.  A noisy
+    series moves as far in one month as in six.
     """
     ordered = Window.partitionBy("series_id").orderBy("period_date")
-    year, quarter = ordered.rowsBetween(-11, 0), ordered.rowsBetween(-2, 0)
-    rows = rows.withColumn("_change", F.col("value") - F.lag("value").over(ordered))
-    turn = F.signum("_change") * F.signum(F.lag("_change").over(ordered))
+    year, quarter, years = ordered.rowsBetween(-11, 0), ordered.rowsBetween(-2, 0), ordered.rowsBetween(-47, 0)
     rows = (
-        rows.withColumn("_turn", turn)
-        .withColumn("_n", F.count("value").over(ordered))
-        .withColumn("_scale", F.percentile(F.abs("_change"), 0.5).over(year))
+        rows.withColumn("_n", F.count("value").over(ordered))
+        .withColumn("_change", F.col("value") - F.lag("value").over(ordered))
+        .withColumn("_move", F.col("value") - F.lag("value", 6).over(ordered))
+        .withColumn("_scale", F.percentile(F.abs("_move"), 0.5).over(years))
+        .withColumn("_step", F.percentile(F.abs("_change"), 0.5).over(years))
         .withColumn("_year", F.percentile("value", 0.5).over(year))
         .withColumn("_quarter", F.percentile("value", 0.5).over(quarter))
-        .withColumn("_drift", F.percentile("_change", 0.5).over(year))
-        .withColumn("_turning", F.coalesce(F.avg("_turn").over(ordered.rowsBetween(-23, 0)), F.lit(0.0)))
+        .withColumn("_way", F.percentile("_move", 0.5).over(quarter))
     )
 
-    def in_steps(amount: Column) -> Column:
-        steps = F.coalesce(F.try_divide(amount, F.col("_scale")), F.lit(0.0))
-        return F.greatest(F.lit(-20.0), F.least(F.lit(20.0), steps))
+    def in_moves(amount: Column) -> Column:
+        moves = F.coalesce(F.try_divide(amount, F.col("_scale")), F.lit(0.0))
+        return F.greatest(F.lit(-BOUND), F.least(F.lit(BOUND), moves))
 
     rows = (
-        rows.withColumn("_gap", in_steps(F.col("_year") - F.col("value")))
-        .withColumn("_near_gap", in_steps(F.col("_quarter") - F.col("value")))
-        .withColumn("_step", in_steps(F.col("_drift")))
+        rows.withColumn("_gap", in_moves(F.col("_year") - F.col("value")))
+        .withColumn("_near_gap", in_moves(F.col("_quarter") - F.col("value")))
+        .withColumn("_drift", in_moves(F.col("_way")))
+        .withColumn("_noise", in_moves(F.col("_step")))
     )
-    for name in ("_gap", "_near_gap", "_step"):
-        rows = rows.withColumn(f"_turning{name}", F.col(name) * F.col("_turning"))
+    for name in ("_gap", "_near_gap", "_drift"):
+        rows = rows.withColumn(f"_noisy{name}", F.col(name) * F.col("_noise"))
     return VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(rows)
 
 
@@ -139,7 +146,7 @@ def forecast(store: DataFrame, cut_off: str = FORECAST_CUT_OFF) -> DataFrame:
         "series_id", F.col("value").alias("_later"),
         (F.floor((_month_number("period_date") - F.month(end) - 1) / 12) * 12 + F.month(end)).alias("_origin"),
     )
-    moved = F.greatest(F.lit(-20.0), F.least(F.lit(20.0), (F.col("_later") - F.col("_last")) / F.col("_scale")))
+    moved = F.greatest(F.lit(-BOUND), F.least(F.lit(BOUND), (F.col("_later") - F.col("_last")) / F.col("_scale")))
     past = year_ends.filter("_scale > 0").join(later, ["series_id", "_origin"]).select("_features", moved.alias("_seen"))
     latest = known.groupBy("series_id").agg(
         F.max_by(F.struct("value", "_scale", "_features"), "period_date").alias("_k")
@@ -151,7 +158,7 @@ def forecast(store: DataFrame, cut_off: str = FORECAST_CUT_OFF) -> DataFrame:
             featuresCol="_features", labelCol="_seen", predictionCol="_moved", regParam=0.01, fitIntercept=False
         )
         latest = model.fit(past).transform(latest)
-    expected = F.col("last_value") + F.col("_moved") * F.col("_scale")
+    expected = F.col("last_value") + F.lit(CAUTION) * F.col("_moved") * F.col("_scale")
     finite = F.when(F.abs(expected) < float("inf"), expected)
     return latest.select(
         "series_id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_ahead"), "last_value",
