@@ -9,6 +9,7 @@ place, so any of them can be read alone.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
@@ -30,48 +31,48 @@ HEADER = struct.Struct("<4s4xQQQQQ")
 NO_KEY = np.iinfo(np.int64).min
 
 
-class JoinedPieces:
-    """Encodes many pieces with one call of a ``tokenizers`` model.
+def byte_letters() -> dict[int, int]:
+    """The letters that byte-level vocabularies write for bytes that can't be printed."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return {byte: 256 + place for place, byte in enumerate(hidden)}
 
-    A word and the marks after it are tokenised apart, so that a word is encoded
-    once whatever follows it.  A line feed between pieces is a token of its own,
-    so the ids fall apart at it again; pieces with white space inside are
-    encoded one by one.
+
+class WordModel:
+    """Ids of pieces by a byte-level ``tokenizers`` file.
+
+    A Latin word at the start of a piece, with nothing or a mark after it, is
+    always tokenised by itself, so it goes straight to the file's merges.  The
+    marks, and all other pieces, go through the whole tokenizer once.
     """
 
-    GROUP = 2000
-    WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([^\w\s'].*)", re.DOTALL)
+    WORD_AND_REST = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[^\w\s']|\Z))?(.*)", re.DOTALL)
+    LETTERS = byte_letters()
+    SPACE = chr(LETTERS[ord(" ")])
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._model = Tokenizer.from_file(path)
-        (self._between,) = self._one("\n")
-        self._parts = PieceMemory()
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._whole = Tokenizer.from_file(path)
+        self._merges = self._whole.model
+        self._rests = PieceMemory()
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._whole.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _one(self, text: str) -> list[int]:
-        return self._model.encode(text, add_special_tokens=False).ids
+    def _word(self, word: str) -> list[int]:
+        if word.isascii():
+            shown = word.replace(" ", self.SPACE)
+        else:
+            shown = word.encode().decode("latin-1").translate(self.LETTERS)
+        return [token.id for token in self._merges.tokenize(shown)]
 
     def __call__(self, pieces: list[str]) -> list[list[int]]:
-        split = self.WORD_AND_MARKS.fullmatch
-        parts = [found.groups() if (found := split(piece)) else (piece,) for piece in pieces]
-        different = list({part: None for own in parts for part in own})
-        ids = dict(zip(different, self._parts.look_up(different, self._encode)))
-        return [ids[own[0]] + ids[own[1]] if len(own) > 1 else ids[own[0]] for own in parts]
-
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
-        found: list[list[int] | None] = [None] * len(pieces)
-        plain = [i for i, piece in enumerate(pieces) if piece.removeprefix(" ").split() == [piece.removeprefix(" ")]]
-        for start in range(0, len(plain), self.GROUP):
-            group = plain[start : start + self.GROUP]
-            ids = np.array(self._one("\n".join(pieces[i] for i in group)))
-            ends = np.flatnonzero(ids == self._between).tolist() + [len(ids)]
-            if len(ends) == len(group):
-                ids, begin = ids.tolist(), 0
-                for i, end in zip(group, ends):
-                    found[i] = ids[begin:end]
-                    begin = end + 1
-        return [self._one(piece) if ids is None else ids for piece, ids in zip(pieces, found)]
+        parts = [self.WORD_AND_REST.match(piece).groups("") for piece in pieces]
+        rests = list({rest: None for _, rest in parts})
+        ids = dict(zip(rests, self._rests.look_up(rests, self._encode)))
+        return [self._word(word) + ids[rest] for word, rest in parts]
 
 
 @functools.lru_cache(maxsize=2)
@@ -79,9 +80,9 @@ def json_encoder(path: str) -> PieceEncoder:
     """Encoder of a ``tokenizers`` file, one per worker process.
 
     Its pre-tokenizer must start a new piece at every space before a word and
-    keep a line feed between words apart, as byte-level ones do.
+    at every mark after it, as byte-level ones do.
     """
-    return PieceEncoder(JoinedPieces(path))
+    return PieceEncoder(WordModel(path))
 
 
 def frame_bytes(keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
