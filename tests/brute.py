@@ -90,6 +90,11 @@ def apply_run(store, run, obs, catalog, load_time):
         if resumes and marks[k[0]] is not None and d <= marks[k[0]]:
             continue
         batch[k] = r
+    return merge(store, batch, load_time)
+
+
+def merge(store, batch, load_time):
+    """Merge a batch in place; return the set of series it touched."""
     for k, r in batch.items():
         if k in store:
             store[k]["value"] = r["value"]
@@ -141,6 +146,27 @@ def replay(data_dir, runs=None, load_time=None):
     return result_rows(store, touched)
 
 
+def backfill(data_dir, start, end, load_time):
+    """The store after taking the latest arrival of every key from ``start`` to ``end``."""
+    store = initial_store(data_dir)
+    rows = [o for o in observations(data_dir) if api_date(start) <= o["period_date"] <= api_date(end)]
+    batch = first_per_key(rows, lambda r: (r["series_id"], r["period_label"]), arrival, reverse=True)
+    return result_rows(store, merge(store, batch, load_time))
+
+
+def enriched(data_dir):
+    """Value, derived columns and origin of every valid row of the series that received data."""
+    batch = first_per_key(observations(data_dir), lambda r: (r["series_id"], r["period_label"]), arrival)
+    store = initial_store(data_dir)
+    touched = merge(store, batch, None)
+    found = derived(store, touched)
+    return {
+        k: (label_date(k[1]), r["value"], *found[k], "batch" if k in batch else "store")
+        for k, r in store.items()
+        if k[0] in touched and label_date(k[1])
+    }
+
+
 def stream(data_dir):
     """The store after applying every response alone, in landing order."""
     store = initial_store(data_dir)
