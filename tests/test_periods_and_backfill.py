@@ -1,4 +1,4 @@
-"""Label jobs, backfill and enrichment against plain-Python restatements."""
+"""Label jobs, backfill, enrichment and watermarks against plain-Python restatements."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from compare import duck
-from monthfold.plans import load, store_views
+from monthfold.plans import load, store_views, streams
 from monthfold.plans.ingest import FLATTEN_PAYLOADS_SQL
 from monthfold.sources import store as store_io
 from test_loads import assert_rows, same
@@ -71,3 +71,15 @@ def test_changes_are_looked_up_apart(spark, tmp_path):
     store_io.record(spark, path, "first", "committed")
     store_io.record(spark, path, "second", "staged")
     assert [store_io.change_state(spark, path, c) for c in ("first", "second", "third")] == ["committed", "staged", None]
+
+
+@folders
+def test_streamed_watermarks_are_the_latest_months(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    want = {}
+    for row in brute.table(data_dir, "indicator_store") + brute.observations(data_dir):
+        if day := brute.label_date(row["period_label"]):
+            want[row["series_id"]] = max((day, row["period_label"]), want.get(row["series_id"], (day, "")))
+    rows = streams.stream_watermarks(spark, data_dir).collect()
+    assert len(rows) == len(want)
+    assert {r.series_id: (r.last_period_date, r.last_period_label) for r in rows} == want
