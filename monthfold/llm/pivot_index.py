@@ -53,7 +53,7 @@ def nearest(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    compared: float = 0.12,
+    compared: float = 0.25,
     key: str = "vec_id",
     vector: str = "embedding",
     pivots: int = PIVOTS,

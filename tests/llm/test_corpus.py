@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 
 import numpy as np
 import pytest
@@ -115,6 +116,23 @@ def test_neighbours_recall_and_ties(spark):
     assert pivot_index.nearest(few.limit(0), few.limit(0), 5).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_neighbours_recall_on_small_tables(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    table = pivot_index.usable(queries.read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    rows = [row for row in table.collect() if len(row.vector) == 64]
+    ids, units = np.array([row.id for row in rows]), np.array([row.vector for row in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    found, hits, wanted = {}, 0, 0
+    for row in queries.vector_neighbours(spark, data_dir).collect():
+        found.setdefault(row.query_id, []).append(row.score)
+    for query, scores in found.items():
+        exact = np.sort((units @ units[ids == query][0])[ids != query])[::-1][:5]
+        hits += sum(score >= exact[-1] - 1e-9 for score in scores)
+        wanted += len(exact)
+    assert hits / wanted >= 0.9
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         (1, "a/LICENSE", "Some words\nReleased under the MIT License.", 0),
