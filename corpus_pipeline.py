@@ -7,6 +7,7 @@ so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +21,41 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return scored.where(F.col("_quality") >= queries.GOOD).drop("_quality")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a whole number ``_row``, different for every row and the same at each reading.
+
+    It is made of a row's file and its place there, so ``docs`` are rows of
+    parquet files, each at most once; rows from elsewhere are written first.
+    """
+    spark = docs.sparkSession
+    try:
+        docs.select("_metadata.row_index").schema
+    except AnalysisException:
+        folder = new_workspace(spark, "rows")
+        docs.write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    paths = sorted(row.file_path for row in docs.select("_metadata.file_path").distinct().collect())
+    files = spark.createDataFrame(list(zip(paths, range(len(paths)))), "_path string, _file long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_place"))
+    number = F.shiftleft("_file", 40) + F.col("_place")
+    return placed.join(F.broadcast(files), "_path").select(*docs.columns, number.alias("_row"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of equal texts."""
-    kept = block_naming.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every group of equal texts: that with the largest id."""
+    rows = number_rows(docs)
+    keyed = rows.select(F.struct("doc_id", "_row").alias("key"), "text")
+    kept = block_naming.exact_duplicates(keyed, "key").where("kept").select("key._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates: that with the smallest id."""
-    found = simhash.near_duplicates(docs, queries.SHINGLE, queries.RADIUS)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every group of near-duplicates: that with the smallest id; NULL comes last."""
+    rows = number_rows(docs)
+    found = simhash.near_duplicates(rows, queries.SHINGLE, queries.RADIUS, key="_row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

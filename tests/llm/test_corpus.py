@@ -172,3 +172,22 @@ def test_pipeline_stages_keep_columns(spark, odd, odd_documents):
         docs = spark.read.parquet(f"{folder}/{number}")
         assert docs.count() > 0, name
     assert stage(spark, odd_documents.limit(0), odd).count() == 0
+
+
+def test_one_row_of_every_group_stays(spark):
+    import corpus_pipeline
+
+    # Made up for this test: unlike texts of random words, some without an id, some landed twice.
+    dice = np.random.default_rng(4)
+    texts = [" ".join("".join(dice.choice(list("aeinrst"), 5)) for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[2]), (3, texts[3]), (3, texts[4])]
+    rows += [(None, texts[5]), (None, texts[5]), (8, texts[0]), (1, texts[2])]
+    want = sorted([(8, texts[0]), (None, texts[1]), (1, texts[2]), (3, texts[3]), (3, texts[4]), (None, texts[5])], key=str)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    folder = new_workspace(spark, "test")
+    docs.write.parquet(folder)
+    for given in (docs, spark.read.parquet(folder)):
+        exact = corpus_pipeline.drop_copies(spark, given, "")
+        assert sorted(map(tuple, exact.collect()), key=str) == want
+    near = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(folder), "")
+    assert sorted((row.text for row in near.collect())) == sorted(texts)
