@@ -62,7 +62,9 @@ def _name(rows: DataFrame, hashed: Callable[[Column], Column], folder: str) -> D
         "row", F.struct("place", F.struct("hash", F.coalesce("rank", F.lit(0)).alias("rank")).alias("name")).alias("at")
     )
     named = named.groupBy("row").agg(F.transform(F.sort_array(F.collect_list("at")), lambda x: x["name"]).alias("names"))
-    return rows.select(*kept).join(named, "row")
+    # Rows without contents have no place to be joined by.
+    none = F.array().cast(named.schema["names"].dataType)
+    return rows.select(*kept).join(named, "row", "left").withColumn("names", F.coalesce("names", none))
 
 
 def name_texts(
