@@ -37,13 +37,17 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     its siblings; nodes not named weigh 1, and nodes with weight 0 get nothing.
     """
     table = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) if weights else None
+
+    def weight(names: Sequence[str]) -> Column:
+        return F.coalesce(F.try_element_at(table, F.concat_ws(STEP, *names)), F.lit(1.0)) if weights else F.lit(1.0)
+
+    # What gets nothing doesn't count as a supply of the nodes above it.
+    for depth in range(1, len(levels) + 1):
+        leaves = leaves.where(weight(levels[:depth]) > 0)
     shares = leaves.sparkSession.range(1).select(F.lit(float(budget)).alias("budget"))
     for depth in range(1, len(levels) + 1):
         parent, names = list(levels[: depth - 1]), list(levels[:depth])
-        path = F.concat_ws(STEP, *names)
-        weight = F.coalesce(F.try_element_at(table, path), F.lit(1.0)) if weights else F.lit(1.0)
-        nodes = leaves.groupBy(*names).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight)
-        nodes = nodes.where("weight > 0")
+        nodes = leaves.groupBy(*names).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight(names))
         nodes = nodes.join(shares, parent) if parent else nodes.crossJoin(shares)
         # The level to which siblings are filled: the highest found when those
         # that run dry first are taken as used up.

@@ -71,6 +71,9 @@ def test_shortages_go_to_siblings_first(spark):
     assert shares == {("a", "x"): 10, ("a", "y"): 22.5, ("a", "z"): 67.5, ("b", "x"): 45, ("b", "y"): 5}
     rows = mixing.share_budget(table, ["top", "leaf"], {"c": 0.0}, 10_000).collect()
     assert sum(row.budget for row in rows) == 1215
+    # Nothing below a has a weight, so b supplies the whole budget.
+    rows = mixing.share_budget(table, ["top", "leaf"], {"a/x": 0.0, "a/y": 0.0, "a/z": 0.0, "c": 0.0}, 50).collect()
+    assert {(row.top, row.leaf): row.budget for row in rows} == {("b", "x"): 45, ("b", "y"): 5}
 
 
 def test_mixture_reaches_its_budgets(spark):
