@@ -1,8 +1,9 @@
 """Licences of files: notices compared with templates, and inheritance by directory.
 
-A notice is a line with a cue word; a licence file is also compared whole.
-Notices and templates are sparse TF-IDF vectors, and the template with the
-largest cosine names the licence.  Files without a notice take the licence of
+Notices are found around cue words, as many words as each template has, so line
+ends and the rest of a sentence don't matter.  A licence file is first compared
+whole with the texts of licences.  Notices, texts and templates are sparse
+TF-IDF vectors, and the template with the largest cosine names the licence.  Files without a notice take the licence of
 the nearest directory above them that has a licence file.
 """
 
@@ -12,6 +13,8 @@ import json
 import math
 import re
 from collections import Counter
+from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,35 +40,85 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    *(
+        (f"{short}-{version}", f"GNU {name} as published by the Free Software Foundation, either version {version_said} of the License")
+        for short, name, version, version_said in (
+            ("AGPL", "Affero General Public License", "3.0", "3"),
+            ("GPL", "General Public License", "2.0", "2"),
+            ("GPL", "General Public License", "3.0", "3"),
+            ("LGPL", "Lesser General Public License", "2.1", "2.1"),
+            ("LGPL", "Lesser General Public License", "3.0", "3"),
+        )
+    ),
 )
+#: Whole licences, in files named by their SPDX names.
+TEXTS = Path(__file__).with_name("license_texts")
 
 CUE = r"(?i)licen[cs]ed?|copyright|permission|public domain|spdx"
+#: The same among single words.
+CUE_WORD = r"licen[cs]|copyright|permission|domain|spdx"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 #: Words, and numbers with their decimals.
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 
 
-def _template_vectors() -> tuple[dict[str, float], float, list[dict]]:
-    """Inverse document frequencies over the templates, that of an unknown term, and unit vectors."""
-    texts = [Counter(re.findall(TERM, text.lower())) for _, text in TEMPLATES]
+def license_texts() -> list[tuple[str, str]]:
+    """Names and texts of whole licences."""
+    texts = {path.stem: path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+    # The Affero licence is the GNU GPL under its own name, but for one section.
+    texts["AGPL-3.0"] = re.sub(r"(?i)GNU General", "GNU Affero General", texts["GPL-3.0"])
+    return sorted(texts.items())
+
+
+def notice_templates() -> list[tuple[str, str]]:
+    """Customary notices, and the SPDX line of every licence."""
+    names = sorted({name for name, _ in TEMPLATES} | {name for name, _ in license_texts()})
+    return [*TEMPLATES, *((name, f"SPDX-License-Identifier: {name}") for name in names)]
+
+
+def _template_vectors(templates: Sequence[tuple[str, str]], common: float) -> tuple[dict[str, float], float, list[dict]]:
+    """Inverse document frequencies over the templates, that of an unknown term, and unit vectors.
+
+    ``common`` is the weight of a term that all templates have.
+    """
+    texts = [Counter(re.findall(TERM, text.lower())) for _, text in templates]
     found = Counter(term for text in texts for term in text)
-    idf = {term: 1 + math.log((1 + len(texts)) / (1 + n)) for term, n in found.items()}
+    idf = {term: common + math.log((1 + len(texts)) / (1 + n)) for term, n in found.items()}
     vectors = []
-    for (name, _), text in zip(TEMPLATES, texts):
+    for (name, _), text in zip(templates, texts):
         length = math.sqrt(sum((n * idf[term]) ** 2 for term, n in text.items()))
         vectors.append({"license": name, "weights": {term: n * idf[term] / length for term, n in text.items()}})
-    return idf, 1 + math.log(1 + len(texts)), vectors
+    return idf, common + math.log(1 + len(texts)), vectors
+
 
+def terms_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(f"({TERM})"), F.lit(1))
 
-def best_license(notices: Column) -> Column:
-    """The best match of an array of notices: a struct of ``score`` and ``license``."""
-    idf, unknown, vectors = _template_vectors()
+
+def notice_windows(terms: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """The words around every cue, cut like each template around its own cues."""
+    shapes = set()
+    for _, text in templates:
+        words = re.findall(TERM, text.lower())
+        shapes |= {(i, len(words)) for i, word in enumerate(words) if re.search(CUE_WORD, word)}
+    cuts = F.array(*(F.struct(F.lit(i).alias("before"), F.lit(n).alias("size")) for i, n in sorted(shapes)))
+    cues = F.filter(F.transform(terms, lambda x, i: F.when(F.rlike(x, F.lit(CUE_WORD)), i)), lambda i: i.isNotNull())
+
+    def around(i: Column) -> Column:
+        return F.transform(cuts, lambda c: F.slice(terms, F.greatest(i - c["before"], F.lit(0)) + 1, c["size"]))
+
+    return F.array_distinct(F.flatten(F.transform(cues, around)))
+
+
+def best_license(notices: Column, templates: Sequence[tuple[str, str]], common: float = 1.0) -> Column:
+    """The best match of an array of notices, each an array of terms: a struct of ``score`` and ``license``."""
+    idf, unknown, vectors = _template_vectors(templates, common)
     known = F.from_json(F.lit(json.dumps(idf)), "map<string,double>")
     templates = F.from_json(F.lit(json.dumps(vectors)), "array<struct<license:string,weights:map<string,double>>>")
 
-    def entries(notice: Column) -> Column:
+    def entries(terms: Column) -> Column:
         """The notice's terms that templates have, with their weights, and its length."""
-        terms = F.regexp_extract_all(F.lower(notice), F.lit(f"({TERM})"), F.lit(1))
         own = F.transform(
             F.array_intersect(F.map_keys(known), terms),
             lambda t: F.struct(t.alias("term"), (F.size(F.filter(terms, lambda x: x == t)) * known[t]).alias("weight")),
@@ -107,18 +160,25 @@ def scan_licenses(
     folder = new_workspace(spark, "licenses")
     place = F.coalesce(F.col(path), F.lit(""))
     name = F.element_at(F.split(place, "/"), -1)
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\R"), lambda line: F.rlike(line, F.lit(CUE)))
-    whole = F.when(F.rlike(name, F.lit(LICENSE_FILE)), F.array(F.col(text))).otherwise(F.array().cast("array<string>"))
-    notices = F.filter(F.concat(lines, whole), lambda x: x.isNotNull())
+    notices = notice_templates()
     # Only texts with a cue are split at all.
-    notices = F.when(F.rlike(F.col(text), F.lit(CUE)), notices)
-    files.select(
+    terms = F.when(F.rlike(F.col(text), F.lit(CUE)), terms_of(F.col(text)))
+    rows = files.select(
         F.col(key).alias("key"),
         F.col(path).alias("path"),
         F.regexp_replace(place, "/?[^/]*$", "").alias("directory"),
         F.rlike(name, F.lit(LICENSE_FILE)).alias("for_directory"),
-        F.when(F.size(notices) > 0, best_license(notices)).alias("best"),
-    ).withColumn("best", F.when(F.col("best.score") >= least_score, F.col("best"))).write.parquet(f"{folder}/own")
+        terms.alias("terms"),
+    )
+    whole = F.when(F.col("for_directory"), best_license(F.array("terms"), license_texts(), common=0.0))
+    rows = rows.withColumn("whole", F.when(F.col("terms").isNotNull(), whole))
+    # A licence's text names other licences, so notices count only where no text fits.
+    windows = F.when(F.col("terms").isNotNull(), notice_windows(F.col("terms"), notices))
+    best = F.when(F.col("whole.score") >= least_score, F.col("whole")).when(
+        F.size(windows) > 0, best_license(windows, notices)
+    )
+    rows = rows.withColumn("best", best).drop("terms", "whole")
+    rows.withColumn("best", F.when(F.col("best.score") >= least_score, F.col("best"))).write.parquet(f"{folder}/own")
     own = spark.read.parquet(f"{folder}/own")
 
     given = (

@@ -157,6 +157,21 @@ def test_licences_are_found_and_inherited(spark):
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_whole_licences_and_notices_within_text(spark):
+    texts = dict(license_scan.license_texts())
+    rows = [(name, f"{name}/LICENSE", f"Copyright 2020 A. Author\n{text}") for name, text in texts.items()]
+    filler = "these words stand around the notice and say nothing of interest to anyone who reads them"
+    rows += [
+        ("MIT", "x/a.py", "# SPDX-License-Identifier: MIT\nx = 1"),
+        ("Apache-2.0", "x/b.py", f"{filler} licensed under the Apache License, Version 2.0 and {filler}"),
+        ("GPL-2.0", "x/c.c", " * the GNU General Public License as published by the\n * Free Software Foundation; either version 2\n * of the License"),
+        (None, "y/LICENSE", f"The license of {filler}. " * 20),
+    ]
+    files = spark.createDataFrame(rows, "doc_id string, path string, text string")
+    found = license_scan.scan_licenses(files).collect()
+    assert {row.path: row.license for row in found} == {path: name for name, path, _ in rows}
+
+
 @pytest.fixture
 def odd_documents(spark, odd):
     docs = queries.read(spark, odd, "documents")
