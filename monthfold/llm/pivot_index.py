@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by permutations of pivots.
 
 Every vector is represented by the order in which it sees a few pivots, from
-the nearest to the farthest.  An inverted file per pivot holds the place it
-takes in each vector's order.  Vectors whose orders are close to a query's, by
+the nearest to the farthest.  The index holds these orders vector by vector,
+and each query goes over all of them.  Vectors whose orders are close to a query's, by
 the footrule (the sum of differences of places), are compared exactly.
 """
 
@@ -120,7 +120,7 @@ def _search(queries: list[tuple[int, list[float]]], pivots: np.ndarray, k: int,
             values = _matrix(batch.column("vector"))
             norms = np.linalg.norm(values, axis=1)
             places = np.frombuffer(b"".join(batch.column("places").to_pylist()), dtype=np.uint8)
-            # One row per pivot: its inverted file over this batch.
+            # One row per pivot: its places in this batch.
             posts = np.ascontiguousarray(places.reshape(len(ids), -1).T)
             share = min(len(ids), max(k + 1, int(np.ceil(compared * len(ids)))))
             out = []
