@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from monthfold.llm import (
     block_naming,
     byte_bpe,
+    filter_audit,
     mixing,
+    personal_data,
     piece_counts,
     pivot_index,
     quality,
@@ -122,3 +124,44 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "warc")
     index = warc.write_archives(read(spark, data_dir, "pages"), folder, date="2026-01-01T00:00:00Z")
     return warc.read_records(index, payload=False)
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: how much of each plain kind, and where."""
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = [kind.name for kind in (personal_data.EMAIL, personal_data.IP, personal_data.CARD, personal_data.PHONE)]
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(written(of(*plain)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def text_filters() -> dict[str, Column]:
+    """Whether the column ``text`` is short, repetitive, shouting, full of signs, or a copy (column ``copy``)."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    return {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * capitals > 10 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": F.col("copy"),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, and the good documents it costs."""
+    docs = filter_audit.copies_of_smaller(read(spark, data_dir, "documents").select("doc_id", "text", "lang"), "doc_id", "text", "copy")
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    lost = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return filter_audit.audit_filters(docs.join(labels, "doc_id", "left"), text_filters(), F.col("lang"), lost)
