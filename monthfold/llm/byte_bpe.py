@@ -30,6 +30,9 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+#: Bytes of text encoded or decoded at a time; arrays of their words take several times as much.
+SLICE = 4 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The ranks in a file of lines "base64 token, space, rank"."""
@@ -64,7 +67,7 @@ class MergeTransducer:
     #: Bytes kept before emitting; any number above the longest token will do.
     WINDOW = 4096
 
-    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 200_000):
         self.ranks = ranks
         self._most = most_pairs
         self._beginnings = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
@@ -182,13 +185,12 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = MergeTransducer(ranks)
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.encode = PieceEncoder(self._encode_pieces)
         size = max(ranks.values()) + 1
         self._tokens = [b""] * size
         for token, rank in ranks.items():
             self._tokens[rank] = token
 
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         encode, split = self.transducer.encode, self.pattern.findall
         return [[i for part in split(piece) for i in encode(part.encode())] for piece in pieces]
 
@@ -206,16 +208,20 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(read_ranks(path))
 
 
-def _add_columns(df: DataFrame, new: dict[str, T.DataType], slices, fill) -> DataFrame:
-    """``df`` with the columns that ``fill`` computes for ``slices`` of record batches."""
+def _add_columns(df: DataFrame, new: dict[str, T.DataType], slices, fill, start) -> DataFrame:
+    """``df`` with the columns that ``fill`` computes for ``slices`` of record batches.
+
+    ``start`` makes what a task keeps from slice to slice; ``fill`` gets it too.
+    """
     kept = [field for field in df.schema.fields if field.name not in new]
     schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in new.items()])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = start()
         for batch in batches:
             for part in slices(batch):
                 columns = [part.column(field.name) for field in kept]
-                yield pa.RecordBatch.from_arrays(columns + fill(part), names=schema.names)
+                yield pa.RecordBatch.from_arrays(columns + fill(part, own), names=schema.names)
 
     return df.mapInArrow(run, schema)
 
@@ -232,28 +238,29 @@ def encode_documents(
     which are replaced.  ``ranks_path`` is a file every worker can open.
     """
 
-    def fill(part: pa.RecordBatch) -> list[pa.Array]:
-        known = vocabulary(ranks_path)
-        numbers, counts = known.encode(part.column(text))
+    def fill(part: pa.RecordBatch, encode: PieceEncoder) -> list[pa.Array]:
+        numbers, counts = encode(part.column(text))
         ends = np.concatenate([[0], np.cumsum(counts)])
         data = numbers.astype("<u4")
         offsets = pa.py_buffer((4 * ends).astype(np.int32).tobytes())
         columns = [pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(data.tobytes())])]
         if decoded:
+            known = vocabulary(ranks_path)
             columns.append(pa.array(["".join(known.decode(data[a:b])) for a, b in zip(ends, ends[1:])], pa.string()))
         return columns
 
     new = {ids: T.BinaryType()} | ({decoded: T.StringType()} if decoded else {})
-    return _add_columns(docs, new, lambda batch: text_slices(batch, text), fill)
+    return _add_columns(
+        docs, new, lambda batch: text_slices(batch, text, SLICE), fill, lambda: PieceEncoder(vocabulary(ranks_path).encode_pieces)
+    )
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
     """Every row with the text its token ids stand for; NULL ids give NULL."""
 
-    def fill(part: pa.RecordBatch) -> list[pa.Array]:
-        known = vocabulary(ranks_path)
+    def fill(part: pa.RecordBatch, known: Vocabulary) -> list[pa.Array]:
         packed = part.column(ids).to_pylist()
         texts = [None if x is None else "".join(known.decode(np.frombuffer(x, dtype="<u4"))) for x in packed]
         return [pa.array(texts, pa.string())]
 
-    return _add_columns(encoded, {text: T.StringType()}, lambda batch: text_slices(batch, ids), fill)
+    return _add_columns(encoded, {text: T.StringType()}, lambda batch: text_slices(batch, ids, SLICE), fill, lambda: vocabulary(ranks_path))

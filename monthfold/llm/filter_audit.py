@@ -17,6 +17,8 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthfold.session import new_workspace
+
 #: Filters at most: their orders are all listed.
 MOST_FILTERS = 7
 
@@ -73,6 +75,10 @@ def audit_filters(docs: DataFrame, fails: dict[str, Column], part: Column, lost:
     mask = sum(bits[1:], bits[0])
     masks = docs.select(F.coalesce(part, F.lit("")).alias("part"), mask.alias("mask"), *(c.alias(n) for n, c in lost.items()))
     masks = masks.groupBy("part", "mask").agg(F.count("*").alias("docs"), *(F.count_if(n).alias(n) for n in lost))
+    # A few rows a part, read twice below.
+    folder = new_workspace(spark, "masks")
+    masks.write.parquet(folder)
+    masks = spark.read.schema(masks.schema).parquet(folder)
 
     # Tables of the filters alone: a row for every interval, and for every order and step.
     intervals = spark.createDataFrame(

@@ -16,8 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Before the last space of a run: byte-level pre-tokenizers attach it to the next word.
-BEFORE_LAST_SPACE = re.compile(r"(?= [^ ])")
+#: Before a space beside a character that isn't white: byte-level pre-tokenizers keep
+#: all other white space together, and attach its last space to the next word.
+BESIDE_WORDS = re.compile(r"(?<=\S)(?= )|(?= \S)")
+#: Texts with a space that has white space, or the text's end, on both sides.
+_WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+INSIDE_WHITE = rf"{_WHITE} (?:{_WHITE}|\z)"
 #: Before a run of spaces: for vocabularies that have pieces of several spaces.
 BEFORE_SPACES = re.compile(r"(?<=[^ ])(?= )")
 
@@ -34,10 +38,11 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20) -
         start = stop
 
 
-def cut(texts: pa.Array, where: re.Pattern) -> tuple[list[str], np.ndarray, np.ndarray]:
+def cut(texts: pa.Array, where: re.Pattern, unless: str = "  ") -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct pieces, every text's pieces as indexes into them, and pieces per text.
 
-    ``where`` says where a run of several spaces is cut.  NULL is an empty text.
+    Texts are cut before every space, but those that match ``unless`` are cut at
+    ``where``.  NULL is an empty text.
     """
     texts = pc.fill_null(texts, "")
     lists = pc.split_pattern(texts, " ")
@@ -50,7 +55,7 @@ def cut(texts: pa.Array, where: re.Pattern) -> tuple[list[str], np.ndarray, np.n
     codes[heads] = len(words) + place
     pieces = [" " + word for word in words] + [words[i] for i in first]
 
-    runs = np.flatnonzero(pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False))
+    runs = np.flatnonzero(pc.match_substring_regex(texts, unless).to_numpy(zero_copy_only=False))
     if len(runs):
         known = {piece: i for i, piece in enumerate(pieces)}
         rows = np.split(codes, heads[1:]) if len(heads) else []
@@ -80,21 +85,26 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class PieceMemory:
-    """What was computed for pieces seen before, at most about ``2 * most`` of them.
+    """What was computed for pieces seen before, about ``most_bytes`` at most.
 
-    When ``most`` new pieces have come, those not used since the last time are
+    When half of that is new, the pieces not used since the last time are
     forgotten, so frequent pieces stay and memory doesn't grow with the data.
+    Make one for each task: worker processes live on, and would add them up.
     """
 
-    def __init__(self, most: int = 350_000):
-        self._most, self._recent, self._older = most, {}, {}
+    #: Bytes that a piece takes beside its own text: two objects and a place in a table.
+    OVERHEAD = 200
+
+    def __init__(self, most_bytes: int = 48 << 20):
+        self._most, self._new, self._recent, self._older = most_bytes // 2, 0, {}, {}
 
     def look_up(self, pieces: list[str], compute: Callable[[list[str]], list]) -> list:
         """A value for each piece; ``compute`` gives those of the pieces not known."""
-        if len(self._recent) > self._most:
-            self._older, self._recent = self._recent, {}
+        if self._new > self._most:
+            self._older, self._recent, self._new = self._recent, {}, 0
         recent, older = self._recent, self._older
         missing = [piece for piece in pieces if piece not in recent]
+        self._new += self.OVERHEAD * len(missing) + sum(map(len, missing))
         if older:
             recent.update((piece, older[piece]) for piece in missing if piece in older)
             missing = [piece for piece in missing if piece not in recent]
@@ -105,12 +115,12 @@ class PieceMemory:
 class PieceEncoder:
     """Encodes batches of texts piece by piece; ``encode`` turns new pieces into ids."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode, self._memory = encode, PieceMemory()
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most_bytes: int = 48 << 20):
+        self._encode, self._memory = encode, PieceMemory(most_bytes)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the number of ids of each text."""
-        pieces, codes, counts = cut(texts, BEFORE_LAST_SPACE)
+        pieces, codes, counts = cut(texts, BESIDE_WORDS, INSIDE_WHITE)
         packed = self._memory.look_up(
             pieces, lambda new: [array("I", ids).tobytes() for ids in self._encode(new)]
         )

@@ -38,14 +38,14 @@ def _places(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """Rows (``id``, ``vector``) whose vectors have a direction: no NULL, no infinity, not all zero."""
+    """Rows (``id``, ``vector``) with a key and a vector that has a direction: no NULL, no infinity, not all zero."""
 
     def number(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     value = F.col(vector).cast("array<double>")
     return vectors.select(F.col(key).cast("long").alias("id"), value.alias("vector")).where(
-        F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
+        F.col("id").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
     )
 
 
@@ -63,21 +63,29 @@ def nearest(
     Returns query_id, rank, vec_id and score; ties go to the smaller vec_id.
     ``compared`` is the share of the vectors, by footrule, that are compared
     exactly, ties included.  Vectors that are NULL, zero, or hold NULL or
-    non-finite components take no part, nor do those whose length differs from
-    the first pivot's.  Pivots are at most ``pivots`` vectors chosen by a hash
-    of their keys.  Repeated rows are candidates each; repeated queries count once.
+    non-finite components take no part, nor do rows without a key.  A vector's
+    neighbours have its length; every length that occurs is searched by itself,
+    with at most ``pivots`` pivots, chosen by a hash of their keys.  Repeated rows
+    are candidates each; repeated queries count once.
     """
     spark = vectors.sparkSession
+    rows, asked = usable(vectors, key, vector), usable(queries, key, vector)
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for row in asked.select(F.size("vector").alias("size")).distinct().orderBy("size").collect():
+        own = F.size("vector") == row.size
+        found = found.union(_nearest(rows.where(own), asked.where(own), k, compared, pivots))
+    return found
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, k: int, compared: float, pivots: int) -> DataFrame:
+    """:func:`nearest` for usable vectors of one length."""
+    spark = rows.sparkSession
     schema = "query_id long, vec_id long, score double"
-    rows = usable(vectors, key, vector)
     sample = [r.vector for r in rows.orderBy(F.xxhash64("id"), "id", "vector").limit(pivots).collect()]
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = len(sample[0])
-    points = np.array([v for v in sample if len(v) == size])
+    points = np.array(sample)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    rows = rows.where(F.size("vector") == size)
-    asked = usable(queries, key, vector).where(F.size("vector") == size)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from monthfold.llm.pieces import BEFORE_SPACES, PieceMemory, cut, text_slices
 
 BITS = 18
+#: Bytes of text turned into features at a time; the features take about twenty times as much.
+SLICE = 2 << 20
 #: Weight of the constant feature.
 CONSTANT = 0
 _SHAPES = (
@@ -37,14 +39,14 @@ def _bucket(text: str) -> int:
     return 1 + zlib.crc32(text.encode("utf-8", "replace")) % ((1 << BITS) - 1)
 
 
-def _describe(words: list[str]) -> list[tuple[int, int]]:
-    """Hashes of each word without its marks and of its shape."""
+def _describe(words: list[str]) -> list[int]:
+    """Hashes of each word without its marks and, above it, of its shape."""
     out = []
     for word in words:
         word = shape = word.strip()
         for pattern, sign in _SHAPES:
             shape = pattern.sub(sign, shape)
-        out.append((_bucket("word " + word.lower().strip(".,;:!?\"'()")), _bucket("shape " + shape)))
+        out.append(_bucket("shape " + shape) << BITS | _bucket("word " + word.lower().strip(".,;:!?\"'()")))
     return out
 
 
@@ -60,8 +62,8 @@ class Features:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         texts = pc.utf8_trim(pc.replace_substring_regex(pc.fill_null(texts, ""), r"\s+", " "), " ")
         pieces, codes, counts = cut(texts, BEFORE_SPACES)
-        known = np.array(self._memory.look_up(pieces, _describe), dtype=np.int64).reshape(-1, 2)
-        words, shapes = known[codes].T
+        known = np.array(self._memory.look_up(pieces, _describe), dtype=np.int64)[codes]
+        words, shapes = known & (1 << BITS) - 1, known >> BITS
         owner = np.repeat(np.arange(len(texts)), counts)
         first = np.concatenate([[True], owner[1:] != owner[:-1]])[: len(owner)]
         pairs = 1 + (np.roll(shapes, 1) * 1_000_003 + shapes) % ((1 << BITS) - 1)
@@ -107,13 +109,15 @@ def train(
     labels: DataFrame,
     label: str = "quality",
     most_examples: int = 16_000,
+    most_bytes: int = 128 << 20,
     passes: int = 4,
     key: str = "doc_id",
     text: str = "text",
 ) -> np.ndarray:
     """Weights learned from at most ``most_examples`` labelled texts, chosen by a hash of their keys.
 
-    The examples meet in one task, which their number bounds.  Labels other
+    The examples meet in one task.  Their number bounds it, and ``most_bytes``:
+    once the texts hold that much, further ones that don't fit are left out.  Labels other
     than 0 and 1 are left out; without labels all weights are zero and every
     score is one half.
     """
@@ -132,9 +136,12 @@ def train(
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, learner, examples = Features(), Learner(), []
+        features, learner, examples, room = Features(), Learner(), [], most_bytes
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE):
+                if part.nbytes > room:
+                    continue
+                room -= part.nbytes
                 owners, numbers, values = features(part.column("text"))
                 keys, place = np.unique(owners << BITS | numbers, return_inverse=True)
                 values = np.bincount(place, values, minlength=len(keys))
@@ -175,7 +182,7 @@ def score_documents(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, SLICE):
                 scores = pa.array(score_texts(features, shared.value, part.column(text)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(field.name) for field in kept] + [scores],

@@ -146,7 +146,7 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_filters() -> dict[str, Column]:
-    """Whether the column ``text`` is short, repetitive, shouting, full of signs, or a copy (column ``copy``)."""
+    """Whether the column ``text`` is short, repetitive, shouting, or has signs of tables and code."""
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
@@ -155,13 +155,16 @@ def text_filters() -> dict[str, Column]:
         "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
         "C": 100 * capitals > 10 * F.length(text),
         "D": text.rlike("[#$%&*|]"),
-        "E": F.col("copy"),
     }
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each language, in every order, and the good documents it costs."""
-    docs = filter_audit.copies_of_smaller(read(spark, data_dir, "documents").select("doc_id", "text", "lang"), "doc_id", "text", "copy")
+    filters = text_filters()
+    # Judged before the joins, so that these don't move texts.
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", *(fails.alias(f) for f, fails in filters.items()))
+    docs = filter_audit.copies_of_smaller(docs, "doc_id", "text", "E").drop("text")
     labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
     lost = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
-    return filter_audit.audit_filters(docs.join(labels, "doc_id", "left"), text_filters(), F.col("lang"), lost)
+    fails = {f: F.col(f) for f in (*filters, "E")}
+    return filter_audit.audit_filters(docs.join(labels, "doc_id", "left"), fails, F.col("lang"), lost)

@@ -123,9 +123,9 @@ def bucket_links(prints: np.ndarray, free: int, radius: int) -> Iterator[tuple[n
 def _link_buckets(masks: list[int], radius: int):
     everything = (1 << 64) - 1
 
-    def links(table: int, prints: np.ndarray, nodes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for a, b in bucket_links(prints, everything & ~masks[table], radius):
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], names=["a", "b"])
+    def links(table: int, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for a, b in bucket_links(np.ascontiguousarray(prints).view(np.uint64), everything & ~masks[table], radius):
+            yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], names=["a", "b"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by table and bucket; the last bucket of a batch may go on in the next."""
@@ -138,12 +138,12 @@ def _link_buckets(masks: list[int], radius: int):
                 continue
             starts = np.concatenate([[0], cuts[:-1]])
             for i in np.flatnonzero(cuts - starts > 1):
-                table, _, prints, nodes = held[:, starts[i] : cuts[i]]
-                yield from links(int(table[0]), prints.view(np.uint64), nodes)
+                table, _, prints = held[:, starts[i] : cuts[i]]
+                yield from links(int(table[0]), prints)
             held = held[:, cuts[-1] :]
         if held is not None and held.shape[1] > 1:
-            table, _, prints, nodes = held
-            yield from links(int(table[0]), np.ascontiguousarray(prints).view(np.uint64), nodes)
+            table, _, prints = held
+            yield from links(int(table[0]), prints)
 
     return run
 
@@ -161,7 +161,7 @@ def near_duplicates(
     folder = new_workspace(spark, "simhash")
     fingerprints(docs, shingle, key, text).write.parquet(f"{folder}/fingerprints")
     prints = spark.read.parquet(f"{folder}/fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min(key).alias("node"))
+    nodes = prints.groupBy("fingerprint").agg(F.min(key).alias("smallest"))
     masks = covering_masks(list(range(64)), radius)
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     buckets = F.explode(
@@ -173,13 +173,14 @@ def near_duplicates(
         )
     )
     rows = (
-        nodes.select(buckets.alias("at"), "fingerprint", "node")
-        .select("at.table", "at.bucket", "fingerprint", "node")
+        nodes.select(buckets.alias("at"), "fingerprint")
+        .select("at.table", "at.bucket", "fingerprint")
         .repartition("table", "bucket")
         .sortWithinPartitions("table", "bucket")
     )
     parts = connected_components(rows.mapInArrow(_link_buckets(masks, radius), "a long, b long"))
-    found = nodes.join(parts, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
+    nodes = nodes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    nodes = nodes.withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = nodes.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    found = nodes.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(found, "fingerprint").select(key, "fingerprint", "component_id")

@@ -82,7 +82,7 @@ def json_encoder(path: str) -> PieceEncoder:
     Its pre-tokenizer must start a new piece at every space before a word and
     at every mark after it, as byte-level ones do.
     """
-    return PieceEncoder(WordModel(path))
+    return PieceEncoder(WordModel(path), most_bytes=128 << 20)
 
 
 def frame_bytes(keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:

@@ -33,7 +33,18 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, response_id: int, date: str) -> bytes:
+def record_name(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def page_of(name: str) -> int | None:
+    number = name.strip("<>").rpartition(":")[2]
+    return int(number) if number else None
+
+
+def record_bytes(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, response_id: int | None, date: str
+) -> bytes:
     """One record, compressed by itself: a response, or a revisit where ``response_id`` is another page's."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     fresh = response_id == page_id
@@ -41,7 +52,7 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, res
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if fresh else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: {record_name(page_id)}",
         f"WARC-Date: {date}",
         # White space and control characters can't stand in a header.
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=''.join(map(chr, range(33, 127))))}",
@@ -50,7 +61,7 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, res
         f"Content-Length: {len(block)}",
     ]
     if not fresh:
-        head += [f"WARC-Refers-To: <urn:page:{response_id}>", f"WARC-Profile: {REVISIT_PROFILE}"]
+        head += [f"WARC-Refers-To: {record_name(response_id)}", f"WARC-Profile: {REVISIT_PROFILE}"]
     record = "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
     return gzip.compress(record, compresslevel=4, mtime=0)
 
@@ -73,8 +84,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_from: int =
 
     Of equal payloads with ``revisit_from`` bytes or more, the row with the
     smallest page_id is a response and the others revisit it.  NULL html is an
-    empty payload, a NULL URL ``about:blank``.  Rows that repeat a page_id with
-    its payload have the same type.  Other columns aren't read.
+    empty payload, a NULL URL ``about:blank``.  A page_id may be NULL too; it
+    counts as larger than all others.  Rows that repeat a page_id with its
+    payload have the same type.  Other columns aren't read.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", "html", F.sha1(payload).alias("sha1"), F.length(payload).alias("size"))
@@ -154,11 +166,11 @@ def read_records(index: DataFrame, payload: bool = True) -> DataFrame:
                     refers = record.get("warc-refers-to")
                     found.append(
                         (
-                            int(record["warc-record-id"].strip("<>").rpartition(":")[2]),
+                            page_of(record["warc-record-id"]),
                             record["payload_bytes"],
                             digest,
                             record["warc-type"],
-                            int(refers.strip("<>").rpartition(":")[2]) if refers else None,
+                            page_of(refers) if refers else None,
                             *([record["payload"]] if payload else []),
                         )
                     )

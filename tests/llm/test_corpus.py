@@ -209,3 +209,19 @@ def test_one_row_of_every_group_stays(spark):
         assert sorted(map(tuple, exact.collect()), key=str) == want
     near = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(folder), "")
     assert sorted((row.text for row in near.collect())) == sorted(texts)
+
+
+def test_pages_without_a_key_are_archived(spark):
+    pages = spark.createDataFrame([(None, None, "<p>"), (4, None, "<p>"), (None, None, "<b>")], "page_id long, url string, html string")
+    index = warc.write_archives(pages, new_workspace(spark, "warc"), date="2026-01-01T00:00:00Z")
+    got = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_records(index).collect()}
+    assert len(got) == 2 + 1 and (None, 3, "revisit", 4) in got and (None, 3, "response", None) in got
+
+
+def test_every_length_of_vectors_has_neighbours(spark):
+    dice = np.random.default_rng(3)
+    rows = [(i, dice.normal(size=2 if i % 20 == 0 else 8).tolist()) for i in range(200)] + [(None, [1.0] * 8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = pivot_index.nearest(vectors, vectors.where("vec_id % 10 = 0"), 3).collect()
+    assert len(found) == 20 * 3
+    assert all((row.query_id % 20 == 0) == (row.vec_id % 20 == 0) for row in found)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from monthfold.llm import byte_bpe, piece_counts, simple8b, token_files
+from monthfold.llm.pieces import PieceEncoder
 from monthfold.session import new_workspace
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -21,7 +22,7 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 TEXTS = [
     None, "", " ", "  ", "a  b", " a", "a ", "\t\n a", "a\x00b", "<s> x</s>", "▁a", "a▁b", "é", "中文 字",
     "we're it's 'tis", "12345 678", "🙂 x🙂", "　a", "\x1c \x1cb", "<|endoftext|> x", "aaaaaaaaa", "a" * 9000,
-    "lorem" * 2000, "\n\n \n\n", "a   b    c  ",
+    "lorem" * 2000, "\n\n \n\n", "a   b    c  ", "x \u00a0 \u00a0", "x\n \u3000 y", "\n ", "\u00a0 \t",
 ]
 
 
@@ -132,8 +133,20 @@ def test_token_files_hold_all_documents_in_order(spark, docs, monkeypatch):
 
 
 def test_same_texts_in_batches_and_alone():
-    known = byte_bpe.vocabulary(vocabulary_file(BYTE_RANKS))
+    encode = PieceEncoder(byte_bpe.vocabulary(vocabulary_file(BYTE_RANKS)).encode_pieces)
     texts = random_texts(50)
-    together, counts = known.encode(pa.array(texts))
-    alone = [known.encode(pa.array([text]))[0].tolist() for text in texts]
+    together, counts = encode(pa.array(texts))
+    alone = [encode(pa.array([text]))[0].tolist() for text in texts]
     assert [part.tolist() for part in np.split(together, np.cumsum(counts)[:-1])] == alone
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
+def test_white_space_stays_together(name):
+    tiktoken = pytest.importorskip("tiktoken")
+    ranks = byte_bpe.read_ranks(vocabulary_file(f"{name}.tiktoken"))
+    known = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    dice = random.Random(5)
+    parts = [" ", " ", "\u00a0", "\n", "\t", "\x1c", "\x85", "\u3000", "a", "B", "9", "!"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(10))) for _ in range(3000)]
+    ids, counts = PieceEncoder(byte_bpe.Vocabulary(ranks).encode_pieces)(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [known.encode_ordinary(t) for t in texts]
