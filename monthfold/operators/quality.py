@@ -4,6 +4,9 @@ A run's *received batch* is its received rows that carry a number, before
 de-duplication and before labels are checked.  Every gate is one grouped
 aggregate over all runs keyed by ``run_id``; nothing loops over runs.
 
+All gates also take a :func:`summary` of the batch in its place, so that a
+report with several gates parses and moves its rows only once.
+
 "First arrival" is an aggregate, not a window: ``min(struct(landed_at,
 fetch_id, period_index, ...))`` combines map-side, so a key that holds a large
 share of all rows never lands whole in one task.
@@ -43,6 +46,21 @@ def last_arrival(rows: DataFrame, keys, carry) -> DataFrame:
     return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in (*order, *carry)])
 
 
+def _rows(batch: DataFrame) -> Column:
+    """How many received rows a row stands for: ``n`` in a summary, else one."""
+    return F.col("n") if "n" in batch.columns else F.lit(1)
+
+
+def summary(batch: DataFrame) -> DataFrame:
+    """Received rows by run, series, label and value: their number ``n`` and the first of them to arrive.
+
+    Summaries merge: the summary of several summaries' union is that of all their rows.
+    """
+    first = F.min(F.struct(*ARRIVAL_ORDER, "series_name")).alias("first")
+    rows = batch.groupBy("run_id", "series_id", "period_label", "value").agg(first, F.sum(_rows(batch)).alias("n"))
+    return rows.select("run_id", "series_id", "period_label", "value", "first.*", "n")
+
+
 def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
@@ -50,7 +68,7 @@ def _zero(c: str) -> Column:
 def structure_check(runs: DataFrame, batch: DataFrame) -> DataFrame:
     """Per run: rows and distinct series of its batch; critical when empty."""
     counts = batch.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("series_id").alias("series")
+        F.sum(_rows(batch)).alias("n_rows"), F.count_distinct("series_id").alias("series")
     )
     out = runs.select("run_id").join(counts, "run_id", "left").select("run_id", _zero("n_rows"), _zero("series"))
     critical = F.col("n_rows") == 0
@@ -65,8 +83,9 @@ def null_rates(batch: DataFrame, limit: float = NULL_SHARE_LIMIT) -> DataFrame:
     Above ``limit`` is critical, any NULL a warning; exactly ``limit`` passes
     as a warning.
     """
-    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in GATED_COLUMNS]
-    per_run = batch.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"), *nulls)
+    rows = _rows(batch)
+    nulls = [F.sum(F.when(F.col(c).isNull(), rows).otherwise(0)).alias(c) for c in GATED_COLUMNS]
+    per_run = batch.groupBy("run_id").agg(F.sum(rows).alias("n_rows"), *nulls)
     stacked = per_run.unpivot(["run_id", "n_rows"], list(GATED_COLUMNS), "column_name", "nulls")
     share = F.col("nulls") / F.col("n_rows")
     level = (
@@ -81,7 +100,7 @@ def null_rates(batch: DataFrame, limit: float = NULL_SHARE_LIMIT) -> DataFrame:
 
 def duplicate_counts(runs: DataFrame, batch: DataFrame) -> DataFrame:
     """Per run: rows beyond the first of each (series, period) key; NULL labels are one key."""
-    per_key = batch.groupBy("run_id", "series_id", "period_label").agg(F.count(F.lit(1)).alias("n"))
+    per_key = batch.groupBy("run_id", "series_id", "period_label").agg(F.sum(_rows(batch)).alias("n"))
     per_run = per_key.groupBy("run_id").agg(F.sum(F.col("n") - 1).alias("duplicates"))
     return runs.select("run_id").join(per_run, "run_id", "left").select("run_id", _zero("duplicates"))
 
@@ -140,11 +159,11 @@ def scorecard(selected: DataFrame, deduped: DataFrame, rules: DataFrame, nonempt
 
 def check_summary(runs: DataFrame, batch: DataFrame, rules: DataFrame) -> DataFrame:
     """Four rows per run: structure, nulls, duplicates and ranges, each with ok and n."""
-    flagged = with_outlier_flag(batch, rules)
+    flagged, n = with_outlier_flag(batch, rules), _rows(batch)
     per_run = flagged.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("structure"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count_if(F.col("is_outlier")).alias("ranges"),
+        F.sum(n).alias("structure"),
+        F.sum(F.when(F.col("value").isNull(), n).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("is_outlier"), n).otherwise(0)).alias("ranges"),
     )
     dups = duplicate_counts(runs, batch)
     wide = (

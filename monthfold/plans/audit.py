@@ -17,6 +17,15 @@ def _inputs(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "api_payloads")
 
 
+def received_summary(pay: DataFrame) -> DataFrame:
+    """The summary of every run's batch, as a work table that several gates read."""
+    spark = pay.sparkSession
+    rows = quality.summary(received_batch(pay))
+    path = f"{new_workspace(spark, 'gates')}/summary"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, pay = _inputs(spark, data_dir)
     return quality.structure_check(runs, received_batch(pay))
@@ -34,18 +43,18 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, pay = _inputs(spark, data_dir)
-    return quality.check_summary(runs, received_batch(pay), read_table(spark, data_dir, "range_rules"))
+    return quality.check_summary(runs, received_summary(pay), read_table(spark, data_dir, "range_rules"))
 
 
 def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     _, pay = _inputs(spark, data_dir)
-    deduped = quality.deduplicated(received_batch(pay))
+    deduped = quality.deduplicated(received_batch(pay, copies=True))
     return quality.range_check(deduped, read_table(spark, data_dir, "range_rules"))
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     _, pay = _inputs(spark, data_dir)
-    return quality.series_stats(quality.deduplicated(received_batch(pay)))
+    return quality.series_stats(quality.deduplicated(received_batch(pay, copies=True)))
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +73,7 @@ def request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, pay = _inputs(spark, data_dir)
-    batch = received_batch(pay)
+    batch = received_summary(pay)
     selected = run_ops.select_series(runs, read_table(spark, data_dir, "indicator_series"))
     nonempty = batch.select("run_id").distinct()
     return quality.scorecard(
@@ -76,7 +85,7 @@ def validate_batch(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """De-duplicated rows of the runs that pass; every finding is kept under ``out_dir``."""
     runs, pay = _inputs(spark, data_dir)
     folder = out_dir or new_workspace(spark, "validation")
-    batch = received_batch(pay)
+    batch = quality.summary(received_batch(pay))
     batch.write.parquet(f"{folder}/batch")
     batch = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
     quality.findings(runs, batch, read_table(spark, data_dir, "range_rules")).write.parquet(f"{folder}/findings")
@@ -87,7 +96,7 @@ def validate_batch(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def gate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gate finding per run with severity critical, warning or info."""
     runs, pay = _inputs(spark, data_dir)
-    return quality.findings(runs, received_batch(pay), read_table(spark, data_dir, "range_rules"))
+    return quality.findings(runs, received_summary(pay), read_table(spark, data_dir, "range_rules"))
 
 
 def _status(runs: DataFrame, pay: DataFrame) -> DataFrame:

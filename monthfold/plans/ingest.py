@@ -37,9 +37,12 @@ def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select("fetch_id", "period_index", "value_text", "value")
 
 
-def received_batch(payloads_df: DataFrame) -> DataFrame:
-    """Received rows that carry a number, labels unchecked: the gated batch of each run."""
-    flat = payloads.with_value(payloads.flatten(payloads_df))
+def received_batch(payloads_df: DataFrame, copies: bool = False) -> DataFrame:
+    """Received rows that carry a number, labels unchecked: the gated batch of each run.
+
+    With ``copies``, repeated landings stay; first arrivals don't change with them.
+    """
+    flat = payloads.with_value(payloads.flatten(payloads_df, copies))
     return flat.filter(F.col("value").isNotNull()).select(
         "run_id", "fetch_id", "period_index", "series_id", "period_label", "value",
         "series_name", "landed_at",
@@ -58,19 +61,11 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and series with a usable response: responses, periods received, valid values."""
-    good = payloads.usable(_payloads(spark, data_dir))
-    per_response = good.select(
-        "run_id", "series_id", "fetch_id", F.size("doc.periods").alias("n_periods")
-    )
-    flat = payloads.with_value(payloads.flatten_responses(good))
-    valid = flat.groupBy("run_id", "series_id").agg(F.count("value").alias("valid_values"))
-    counts = per_response.groupBy("run_id", "series_id").agg(
-        F.count(F.lit(1)).alias("responses"), F.sum("n_periods").alias("periods_received")
-    )
-    out = counts.join(valid, ["run_id", "series_id"], "left")
-    return out.select(
-        "run_id", "series_id", F.col("responses").cast("bigint"), F.col("periods_received").cast("bigint"),
-        F.coalesce("valid_values", F.lit(0)).cast("bigint").alias("valid_values"),
+    counts = payloads.response_counts(_payloads(spark, data_dir))
+    return counts.groupBy("run_id", "series_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.sum("n_periods").alias("periods_received"),
+        F.sum("n_values").alias("valid_values"),
     )
 
 

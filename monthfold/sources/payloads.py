@@ -8,6 +8,8 @@ schema is re-checked only to tell a JSON object from non-JSON text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,41 @@ def distinct_responses(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["fetch_id"])
 
 
+#: Buckets of 32768 bits that mark repeated responses: 32 MB, however many there are.
+COPY_BUCKETS = 8192
+
+
+def mark_copies(payloads: DataFrame) -> DataFrame:
+    """Add ``repeated``: true for every response that was landed more than once.
+
+    A first pass over ``fetch_id`` alone finds the repeated ones and sets a bit
+    for the hash of each in a bitmap of bounded size, which every task gets.
+    A few other responses share such a bit and are marked too; callers treat
+    marked responses as possible copies, so this only moves a few more rows.
+    """
+    spread = F.pmod(F.xxhash64("fetch_id"), F.lit(COPY_BUCKETS * 32768)) + 1
+    twice = payloads.groupBy("fetch_id").count().where(F.col("count") > 1).select(spread.alias("_at"))
+    marks = twice.groupBy(F.bitmap_bucket_number("_at").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_bits")
+    )
+    rows = payloads.withColumn("_at", spread).withColumn("_bucket", F.bitmap_bucket_number("_at"))
+    place = F.bitmap_bit_position("_at").cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, place % 8) == 1, F.lit(False))
+    return rows.join(F.broadcast(marks), "_bucket", "left").select(*payloads.columns, marked.alias("repeated"))
+
+
+def without_copies(payloads: DataFrame, expand: Callable[[DataFrame], DataFrame], key: list[str]) -> DataFrame:
+    """``expand`` applied to every response once; ``key`` tells the rows of its result apart.
+
+    Only what possible copies expand to is shuffled; all other rows stay where
+    their response was read.
+    """
+    marked = mark_copies(payloads)
+    single = expand(marked.where(~F.col("repeated")).drop("repeated"))
+    return single.unionByName(expand(marked.where("repeated").drop("repeated")).dropDuplicates(key))
+
+
 def _parse(body: Column) -> Column:
     return F.from_json(
         body, schema.BODY, {"columnNameOfCorruptRecord": schema.CORRUPT_FIELD, "mode": "PERMISSIVE"}
@@ -120,6 +157,10 @@ def landed_rows(payloads: DataFrame) -> DataFrame:
     element with ``error`` NULL, an unusable one yields a single row with its
     ``error`` and NULL period fields.
     """
+    return without_copies(payloads, _landed_rows, ["fetch_id", "period_index"])
+
+
+def _landed_rows(payloads: DataFrame) -> DataFrame:
     parsed = _parsed(payloads)
     doc = F.col("doc")
     error = _error(doc)
@@ -141,7 +182,7 @@ def landed_rows(payloads: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *_RESPONSE_COLUMNS, F.get(doc["config"]["series"], 0)["name"].alias("series_name"), F.inline(elements)
-    ).dropDuplicates(["fetch_id", "period_index"])
+    )
 
 
 def flatten(payloads: DataFrame, copies: bool = False) -> DataFrame:
@@ -149,11 +190,24 @@ def flatten(payloads: DataFrame, copies: bool = False) -> DataFrame:
 
     With ``copies`` set, repeated landings of a response are not removed;
     callers whose result does not change with copies (first or last arrival,
-    distinct counts) use it to skip a shuffle.  Copies are removed among the
-    parsed period rows, so no body is shuffled.
+    distinct counts) use it to skip the search for copies.  Otherwise the rows
+    of repeated responses are shuffled, and no others.
     """
-    rows = flatten_responses(payloads)
-    return rows if copies else rows.dropDuplicates(["fetch_id", "period_index"])
+    return flatten_responses(payloads) if copies else without_copies(payloads, flatten_responses, ["fetch_id", "period_index"])
+
+
+def response_counts(payloads: DataFrame) -> DataFrame:
+    """Per usable response, once each: its run and series, periods received, and values that are numbers."""
+
+    def count(responses: DataFrame) -> DataFrame:
+        periods_ = F.col("doc.periods")
+        numbers = F.filter(periods_, lambda e: values.clean_number(F.get(e["values"], 0)).isNotNull())
+        sizes = F.array(F.struct(_error(F.col("doc")).alias("error"), F.size(periods_).alias("n_periods"), F.size(numbers).alias("n_values")))
+        # The counts come out of a generator, like the status in classify, so bodies are parsed once.
+        found = _parsed(responses).select("fetch_id", "run_id", "series_id", F.inline(sizes))
+        return found.where(F.col("error").isNull()).drop("error")
+
+    return without_copies(payloads, count, ["fetch_id"])
 
 
 def with_value(flat: DataFrame) -> DataFrame:
