@@ -4,8 +4,11 @@ Requests are a DataFrame (one row per run and series, with its URL); they are
 spread over ``parallelism`` partitions, which caps the concurrent requests,
 and each partition calls a *transport* for its rows with ``mapInPandas``.  A
 failure (HTTP error, timeout, refused connection) becomes a landed row with
-its status or error text, so one failing series never stops the rest.  Each
-partition's responses are written as soon as the partition finishes.
+its status or error text, so one failing series never stops the rest.
+
+Requests land in groups of bounded size, and the landing table is their ledger:
+a request found there is not sent again.  A stopped job therefore repeats one
+group at most when it is run again.
 
 A transport is a picklable callable ``(url, timeout) -> (status, body)``;
 :class:`HttpTransport` performs real GET requests and
@@ -20,12 +23,16 @@ import sys
 import urllib.error
 import urllib.request
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold import schema
+from monthfold.session import new_workspace
+from monthfold.sources.tables import read_parquet
 
 TIMEOUT = 15.0
+#: Requests that land together.
+GROUP_SIZE = 20_000
 
 LANDED = schema.struct(
     ("fetch_id", schema.L),
@@ -122,8 +129,13 @@ def _fetcher(transport, timeout: float):
     return fetch
 
 
+def request_id(start: str, end: str) -> Column:
+    """The ``fetch_id`` of a request: a hash of its run, series, source code and range."""
+    return F.xxhash64("run_id", "series_id", F.concat_ws("/", "source_code", start, end))
+
+
 def fetch(requests: DataFrame, transport=None, parallelism: int = 8, timeout: float = TIMEOUT) -> DataFrame:
-    """One landed row per request; ``fetch_id`` is a hash of run and URL.
+    """One landed row per request, with its :func:`request_id`.
 
     The result is not deterministic (it calls services and reads the clock),
     so write it once and read the written table; every later action on the
@@ -139,10 +151,30 @@ def fetch(requests: DataFrame, transport=None, parallelism: int = 8, timeout: fl
         parallelism, "run_id", "series_id"
     )
     landed = spread.mapInPandas(_fetcher(transport, timeout), LANDED)
-    request = F.concat_ws("/", "source_code", "request_start", "request_end")
-    return landed.withColumn("fetch_id", F.xxhash64("run_id", "series_id", request))
+    return landed.withColumn("fetch_id", request_id("request_start", "request_end"))
 
 
-def land(requests: DataFrame, out_path: str, transport=None, parallelism: int = 8, timeout: float = TIMEOUT) -> None:
-    """Fetch every request and append the responses to the landing table at ``out_path``."""
-    fetch(requests, transport, parallelism, timeout).write.mode("append").parquet(out_path)
+def land(
+    requests: DataFrame,
+    out_path: str,
+    transport=None,
+    parallelism: int = 8,
+    timeout: float = TIMEOUT,
+    group_size: int = GROUP_SIZE,
+) -> None:
+    """Fetch the requests that the landing table at ``out_path`` lacks, and append their responses.
+
+    About ``group_size`` requests are appended at a time.  Failed requests have
+    landed too; to send them again, give them to :func:`fetch`.
+    """
+    spark = requests.sparkSession
+    known = read_parquet(spark, out_path, LANDED).select("fetch_id")
+    # Written first, because the groups of one call must not depend on what it lands.
+    folder = new_workspace(spark, "requests")
+    asked = requests.withColumn("fetch_id", request_id("start_period", "end_period"))
+    asked.join(known, "fetch_id", "left_anti").write.parquet(folder)
+    pending = spark.read.parquet(folder)
+    groups = -(-pending.count() // group_size)
+    for number in range(groups):
+        group = pending.where(F.pmod("fetch_id", F.lit(groups)) == number)
+        fetch(group, transport, parallelism, timeout).write.mode("append").parquet(out_path)
