@@ -106,9 +106,12 @@ def notice_windows(terms: Column, templates: Sequence[tuple[str, str]]) -> Colum
     cues = F.filter(F.transform(terms, lambda x, i: F.when(F.rlike(x, F.lit(CUE_WORD)), i)), lambda i: i.isNotNull())
 
     def around(i: Column) -> Column:
-        return F.transform(cuts, lambda c: F.slice(terms, F.greatest(i - c["before"], F.lit(0)) + 1, c["size"]))
+        return F.transform(
+            cuts, lambda c: F.array_join(F.slice(terms, F.greatest(i - c["before"], F.lit(0)) + 1, c["size"]), " ")
+        )
 
-    return F.array_distinct(F.flatten(F.transform(cues, around)))
+    # Repeats are found by hash among strings, but by comparing all pairs among arrays.
+    return F.transform(F.array_distinct(F.flatten(F.transform(cues, around))), lambda notice: F.split(notice, " "))
 
 
 def best_license(notices: Column, templates: Sequence[tuple[str, str]], common: float = 1.0) -> Column:
@@ -129,9 +132,9 @@ def best_license(notices: Column, templates: Sequence[tuple[str, str]], common:
     def total(items: Column, value) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda acc, x: acc + value(x))
 
-    def compare(notice: Column) -> Column:
+    def closest(notice: Column) -> Column:
         length = F.sqrt(total(notice["own"], lambda x: x["weight"] * x["weight"]) + notice["others"])
-        return F.transform(
+        scores = F.transform(
             templates,
             lambda t: F.struct(
                 (
@@ -141,8 +144,9 @@ def best_license(notices: Column, templates: Sequence[tuple[str, str]], common:
                 t["license"].alias("license"),
             ),
         )
+        return F.array_max(scores)
 
-    return F.array_max(F.flatten(F.transform(F.transform(notices, entries), compare)))
+    return F.array_max(F.transform(F.transform(notices, entries), closest))
 
 
 def scan_licenses(

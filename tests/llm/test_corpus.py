@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -157,6 +160,40 @@ def test_licences_are_found_and_inherited(spark):
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
 
 
+def plain_license_score(text: str) -> float:
+    """The largest cosine between a notice-sized window around a cue word and a template, by plain counting."""
+    templates = [re.findall(license_scan.TERM, said.lower()) for _, said in license_scan.notice_templates()]
+    idf = {
+        term: 1 + math.log((1 + len(templates)) / (1 + sum(term in other for other in templates)))
+        for words in templates
+        for term in words
+    }
+    unknown = 1 + math.log(1 + len(templates))
+
+    def cosine(a, b):
+        a, b = Counter(a), Counter(b)
+        dot = sum(a[t] * b[t] * idf[t] ** 2 for t in a if t in b)
+        # Terms that no template has count once each time they come.
+        own = sum((n * idf[t]) ** 2 if t in idf else n * unknown**2 for t, n in a.items())
+        return dot / math.sqrt(own * sum((n * idf[t]) ** 2 for t, n in b.items()))
+
+    words = re.findall(license_scan.TERM, text.lower())
+    cues = [i for i, word in enumerate(words) if re.search(license_scan.CUE_WORD, word)]
+    shapes = {(i, len(said)) for said in templates for i, word in enumerate(said) if re.search(license_scan.CUE_WORD, word)}
+    windows = [words[max(cue - before, 0) :][:size] for cue in cues for before, size in shapes]
+    return max((cosine(window, said) for window in windows for said in templates), default=0.0)
+
+
+def test_licence_scores_equal_plain_cosines_in_short_and_long_texts(spark):
+    said = [notice for _, notice in license_scan.TEMPLATES[::5]]
+    texts = [f"Some words before. {notice} and others after it." for notice in said]
+    many = " ".join(f"the license of part{i} covers item{i % 7} and nothing else" for i in range(300))
+    texts += [f"{many} {said[1]}", "version 2 of the License " * 50]
+    files = spark.createDataFrame([(i, "", text) for i, text in enumerate(texts)], "doc_id int, path string, text string")
+    found = {row.doc_id: row.score for row in license_scan.scan_licenses(files, least_score=0.0).collect()}
+    assert found == {i: pytest.approx(plain_license_score(text), abs=1e-9) for i, text in enumerate(texts)}
+
+
 def test_whole_licences_and_notices_within_text(spark):
     texts = dict(license_scan.license_texts())
     rows = [(name, f"{name}/LICENSE", f"Copyright 2020 A. Author\n{text}") for name, text in texts.items()]
