@@ -45,7 +45,7 @@ def apply_landed(spark: SparkSession, path: str, landed: DataFrame, change: str,
     if state == "committed":
         return
     if state == "staged":
-        store_io.replace_years(spark, path, change, None, MARKS, "bucket")
+        store_io.replace_partitions(spark, path, change, None, MARKS, ("bucket",))
         return
     obs = payloads.observations(landed, copies=True)
     received = obs.groupBy("series_id").agg(F.max(F.struct("period_date", "period_label")).alias("r"))
@@ -61,7 +61,7 @@ def apply_landed(spark: SparkSession, path: str, landed: DataFrame, change: str,
     touched = moved.select("bucket").distinct()
     kept = current.join(moved.select("series_id"), "series_id", "left_anti").join(touched, "bucket", "left_semi")
     parts = moved.select(*COLUMNS).unionByName(kept.select(*COLUMNS))
-    store_io.replace_years(spark, path, change, parts, MARKS, "bucket")
+    store_io.replace_partitions(spark, path, change, parts, MARKS, ("bucket",))
 
 
 def start(spark: SparkSession, source_path: str, path: str, checkpoint: str, trigger=None):
