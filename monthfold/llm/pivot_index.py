@@ -100,8 +100,8 @@ def _nearest(rows: DataFrame, asked: DataFrame, k: int, compared: float, pairs:
     points = np.array(sample)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     points = np.concatenate([points, -points])
-    # A vector is posted under the nearest quarter of the pivots.
-    posted = -(-len(points) // 4)
+    # A vector is posted under the nearer half of the pivots: one of each pair, more or less.
+    posted = len(points) // 2
     size = max(1, SEGMENT_BYTES // (8 * points.shape[1]))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +139,8 @@ def _search(queries: list[tuple[int, list[float]]], pivots: np.ndarray, posted:
     numbers = np.array([i for i, _ in queries])
     targets = np.array([v for _, v in queries], dtype=np.float64)
     lengths = np.linalg.norm(targets, axis=1)
-    # A query reads half as many files as a vector is posted in: its nearest pivots tell most.
-    wanted = _nearest_pivots(targets / lengths[:, None], pivots, -(-posted // 2))
+    # A query reads a quarter as many files as a vector is posted in: its nearest pivots tell most.
+    wanted = _nearest_pivots(targets / lengths[:, None], pivots, -(-posted // 4))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
