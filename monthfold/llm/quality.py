@@ -1,8 +1,8 @@
 """Text quality by logistic regression on hashed word n-grams.
 
 Features are words, their shapes (``Xx`` for a capitalised word, with its
-marks), pairs of neighbouring shapes, and whether a word repeats the one
-before.  They are hashed into a fixed number of weights, which are learned by
+marks), pairs of neighbouring words and of their shapes, and whether a word
+repeats the one before.  They are hashed into a fixed number of weights, which are learned by
 follow-the-regularised-leader updates, one text at a time; a score is a sparse
 dot product.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from monthfold.llm.pieces import BEFORE_SPACES, PieceMemory, cut, text_slices
 
 BITS = 18
-#: Bytes of text turned into features at a time; the features take about twenty times as much.
+#: Bytes of text turned into features at a time; the features take about thirty times as much.
 SLICE = 2 << 20
 #: Weight of the constant feature.
 CONSTANT = 0
@@ -50,11 +50,14 @@ def _describe(words: list[str]) -> list[int]:
     return out
 
 
+def _pairs(numbers: np.ndarray, factor: int) -> np.ndarray:
+    """The weight number of each feature together with the one before it; ``factor`` keeps kinds of pairs apart."""
+    return 1 + (np.roll(numbers, 1) * factor + numbers) % ((1 << BITS) - 1)
+
+
 class Features:
     """Turns texts into features: ``(text number, weight number, value)`` arrays."""
 
-    KINDS = 4
-
     def __init__(self) -> None:
         self._memory = PieceMemory()
         self._again = _bucket("again")
@@ -66,10 +69,10 @@ class Features:
         words, shapes = known & (1 << BITS) - 1, known >> BITS
         owner = np.repeat(np.arange(len(texts)), counts)
         first = np.concatenate([[True], owner[1:] != owner[:-1]])[: len(owner)]
-        pairs = 1 + (np.roll(shapes, 1) * 1_000_003 + shapes) % ((1 << BITS) - 1)
         again = ~first & (words == np.roll(words, 1))
-        features = np.concatenate([words, shapes, pairs[~first], np.full(again.sum(), self._again)])
-        owners = np.concatenate([owner, owner, owner[~first], owner[again]])
+        pairs = [_pairs(words, 998_244_353)[~first], _pairs(shapes, 1_000_003)[~first]]
+        features = np.concatenate([words, shapes, *pairs, np.full(again.sum(), self._again)])
+        owners = np.concatenate([owner, owner, owner[~first], owner[~first], owner[again]])
         return owners, features, 1.0 / counts[owners]
 
 
