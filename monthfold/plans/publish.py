@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfold.operators import views
+from monthfold.operators import merge, quality, views
 from monthfold.plans.ingest import DEFAULT_LOAD_TIME, first_observations
 from monthfold.plans.load import batch_with_derived
+from monthfold.plans.sql_parts import OBSERVATIONS
 from monthfold.plans.store_views import FRESHNESS_AS_OF
 from monthfold.sources import http, jdbc, payloads
 from monthfold.sources.tables import read_table
@@ -75,6 +77,29 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, load_time=DEFAULT_LOAD_TIME)
     return out.select(*jdbc.INSERTED)
 
 
+def jdbc_revisions(spark: SparkSession, data_dir: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Bring a relational copy of the first received values up to the newest ones, sending only what changed.
+
+    Returns the table read back.  Revised rows, and rows whose change or mean
+    follows from a revised one, have ``load_time``; all others keep the time of
+    the first load, a day before.
+    """
+    url = f"jdbc:derby:memory:monthfold_{uuid.uuid4().hex};create=true"
+    props = {"driver": DERBY_DRIVER}
+    rows = payloads.observations(read_table(spark, data_dir, "api_payloads"), copies=True)
+    carried = ["period_date", "value", "series_name"]
+
+    def batch(arrivals: DataFrame, loaded_at) -> DataFrame:
+        stamped = batch_with_derived(arrivals).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+        return stamped.withColumn("id", merge.new_id(F.col("series_id"), F.col("period_label"))).select(*jdbc.INSERTED)
+
+    first = batch(quality.first_arrival(rows, merge.KEY, carried), load_time - timedelta(days=1))
+    jdbc.create_keyed_table(spark, first, url, "OBSERVATIONS", props)
+    newest = batch(quality.last_arrival(rows, merge.KEY, carried), load_time)
+    jdbc.upsert(spark, newest, url, "OBSERVATIONS", props, changes_only=True)
+    return jdbc.read_table(spark, url, "OBSERVATIONS", props).select(*jdbc.INSERTED[1:])
+
+
 def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests every logged run makes, from the catalog and stored watermarks."""
     return request_ranges(
@@ -89,3 +114,29 @@ def fetch_payloads(spark: SparkSession, data_dir: str, landing: str, transport=N
     """Fetch every run's requests with ``transport`` and land them at ``landing``."""
     http.land(fetch_requests(spark, data_dir), landing, transport, parallelism)
     return spark.read.schema(http.LANDED).parquet(landing)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statement over the input tables, stating what the job above returns.
+
+
+def _received(order: str) -> str:
+    """Each key's first row in ``order``, with its change and mean."""
+    return (
+        "SELECT *, CASE WHEN p IS NULL OR p = 0 THEN NULL ELSE (value / p - 1) * 100 END AS pct_change FROM ("
+        "SELECT *, lag(value) OVER w AS p, avg(value) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3 "
+        f"FROM (SELECT * FROM obs QUALIFY row_number() OVER (PARTITION BY series_id, period_label ORDER BY {order}) = 1) "
+        "WINDOW w AS (PARTITION BY series_id ORDER BY period_date))"
+    )
+
+
+JDBC_REVISIONS_SQL = f"""
+WITH {OBSERVATIONS},
+f AS ({_received('landed_at, fetch_id, period_index')}),
+n AS ({_received('landed_at DESC, fetch_id DESC, period_index DESC')})
+SELECT series_id, period_label, n.value, f.series_name, n.pct_change, n.moving_avg_3,
+       TIMESTAMP '{DEFAULT_LOAD_TIME.isoformat(sep=' ')}' - CASE WHEN n.value IS DISTINCT FROM f.value
+           OR n.pct_change IS DISTINCT FROM f.pct_change OR n.moving_avg_3 IS DISTINCT FROM f.moving_avg_3
+           THEN INTERVAL 0 DAY ELSE INTERVAL 1 DAY END AS loaded_at
+FROM n JOIN f USING (series_id, period_label)
+"""
