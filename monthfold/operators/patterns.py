@@ -72,8 +72,10 @@ def lead_lag(store: DataFrame, target: str = INFLATION) -> DataFrame:
         return (F.rank().over(lag) + up_to_equal) / 2
 
     ranked = pairs.withColumn("_rx", mean_rank("x")).withColumn("_ry", mean_rank("y"))
+    # Unlike corr, this gives NULL for ranks that don't vary where Spark treats a division by zero as an error.
+    spread = F.stddev_pop("_rx") * F.stddev_pop("_ry")
     lags = ranked.groupBy("series_id", "lag_months").agg(
-        F.corr("_rx", "_ry").alias("_r"), F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.covar_pop("_rx", "_ry"), spread).alias("_r"), F.count(F.lit(1)).alias("n"),
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_varies"),
     ).filter((F.col("n") >= MIN_MONTHS) & F.col("_varies"))
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthfold import schema
 from monthfold.functions import periods, values
-from monthfold.operators import merge as merge_ops, quality, runs as run_ops, views, windows
+from monthfold.operators import merge as merge_ops, patterns, quality, runs as run_ops, views, windows
 from monthfold.sources import payloads
 
 T0 = dt.datetime(2026, 1, 1)
@@ -88,6 +88,21 @@ def test_next_periods(spark):
 
 
 # ---------------------------------------------------------------- windows
+def test_a_series_with_equal_changes_leads_nothing(spark):
+    """Made-up values: one series doubles every month, the other runs two months ahead of inflation."""
+    labels = [f"{m}.{year}" for year in (2018, 2019, 2020, 2021) for m in MONTHS]
+    moves = [(i * 7) % 11 + 1.0 for i in range(50)]
+    ahead = [100.0]
+    for move in moves[3:]:
+        ahead.append(ahead[-1] * (1 + move / 100))
+    rows = [("doubles", label, 2.0**i) for i, label in enumerate(labels)]
+    rows += [(patterns.INFLATION, label, moves[i]) for i, label in enumerate(labels)]
+    rows += [("ahead", label, ahead[i]) for i, label in enumerate(labels)]
+    found = {r.series_id: r for r in patterns.lead_lag(store_frame(spark, rows)).collect()}
+    assert set(found) == {"ahead"}
+    assert found["ahead"].lag_months == 2 and math.isclose(found["ahead"].correlation, 1.0)
+
+
 def twelve_months(spark):
     return store_frame(spark, [("s", f"{m}.2020", float(i + 1)) for i, m in enumerate(MONTHS)])
 
