@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from monthfold import schema
 from monthfold.operators import quality
-from monthfold.plans import load
+from monthfold.plans import ingest, load
 from monthfold.sources import payloads
+from monthfold.sources.tables import read_table
 
 #: A response with two periods, one of them without a number; made up for the test.
 BODY = '{"config": {"series": [{"name": "S"}]}, "periods": [{"name": "Ene.2024", "values": ["1,5"]}, {"name": "Feb.2024", "values": ["n.d."]}]}'
@@ -110,3 +111,16 @@ def test_added_columns_survive_a_stop(spark, tmp_path, monkeypatch):
     except KeyboardInterrupt:
         monkeypatch.setattr(load.store_io, "record", record)
     assert load.evolve_table(spark, path).select("id", "note", F.col("value").isNull()).first() == (1, "kept", True)
+
+
+def test_series_are_counted_without_a_sketch_for_every_response(spark, sf0001):
+    counts = ingest.approx_series_counts(spark, sf0001)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count" in line or "hll_sketch" in line]
+    assert sketches and not any("fetch_id" in line for line in sketches)
+    good = payloads.usable(read_table(spark, sf0001, "api_payloads")).join(read_table(spark, sf0001, "indicator_series"), "series_id")
+    exact = good.groupBy("provider_code", F.to_date("landed_at").alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("responses"), F.count_distinct("series_id").alias("series")
+    )
+    rows = exact.join(counts.withColumnRenamed("responses", "counted"), ["provider_code", "landing_day"], "full").collect()
+    assert rows and all(r.responses == r.counted and abs(r.approx_series - r.series) <= 0.05 * r.series for r in rows)
