@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from monthfold import schema
 from monthfold.operators import quality
-from monthfold.plans import ingest, load
+from monthfold.plans import audit, ingest, load
 from monthfold.sources import payloads
 from monthfold.sources.tables import read_table
 
@@ -124,3 +124,18 @@ def test_series_are_counted_without_a_sketch_for_every_response(spark, sf0001):
     )
     rows = exact.join(counts.withColumnRenamed("responses", "counted"), ["provider_code", "landing_day"], "full").collect()
     assert rows and all(r.responses == r.counted and abs(r.approx_series - r.series) <= 0.05 * r.series for r in rows)
+
+
+def received(spark):
+    """Responses made up for the test: one alone, one naming a month twice, a copy, and two of one run and series."""
+    at = dt.datetime(2026, 1, 1)
+    twice = BODY.replace("Feb.2024", "Ene.2024").replace("n.d.", "9")
+    responses = [(1, 1, "a", BODY), (2, 1, "b", twice), (3, 2, "a", BODY), (3, 2, "a", BODY), (4, 3, "a", BODY), (5, 3, "a", twice)]
+    rows = [(i, run, series, "S", "2024-1", "2024-2", at, at, 200, body) for i, run, series, body in responses]
+    return spark.createDataFrame(rows, schema.API_PAYLOADS)
+
+
+def test_only_rows_that_may_share_a_key_are_compared(spark):
+    single, shared = payloads.flatten_by_run(received(spark))
+    assert sorted((r.fetch_id, r.alone) for r in single.collect()) == [(1, True), (1, True), (2, False), (2, False)]
+    assert sorted(r.fetch_id for r in shared.collect()) == [3, 3, 4, 4, 5, 5]
