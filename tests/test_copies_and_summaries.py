@@ -139,3 +139,17 @@ def test_only_rows_that_may_share_a_key_are_compared(spark):
     single, shared = payloads.flatten_by_run(received(spark))
     assert sorted((r.fetch_id, r.alone) for r in single.collect()) == [(1, True), (1, True), (2, False), (2, False)]
     assert sorted(r.fetch_id for r in shared.collect()) == [3, 3, 4, 4, 5, 5]
+
+
+def test_gates_give_the_same_from_a_work_table(spark):
+    pay = received(spark)
+    plain, short = ingest.received_batch(pay), audit.received_summary(pay)
+    runs = spark.createDataFrame([(1,), (2,), (3,), (4,)], "run_id long")
+    rules = spark.createDataFrame([("a", 6.0, 10.0), ("b", 0.0, 9.0)], "series_id string, lower_bound double, upper_bound double")
+    assert short.where("alone").count() == 1
+    for gate in (
+        lambda b: quality.structure_check(runs, b), quality.null_rates, lambda b: quality.duplicate_counts(runs, b),
+        lambda b: quality.check_summary(runs, b, rules), lambda b: quality.findings(runs, b, rules),
+        lambda b: quality.validate(runs, b), lambda b: quality.range_check(quality.deduplicated(b), rules),
+    ):
+        assert sorted(map(str, gate(short).collect())) == sorted(map(str, gate(plain).collect()))
