@@ -153,3 +153,8 @@ def test_gates_give_the_same_from_a_work_table(spark):
         lambda b: quality.validate(runs, b), lambda b: quality.range_check(quality.deduplicated(b), rules),
     ):
         assert sorted(map(str, gate(short).collect())) == sorted(map(str, gate(plain).collect()))
+
+
+def test_a_negative_zero_is_a_zero_in_the_work_table(spark):
+    pay = received(spark).where("fetch_id = 1").withColumn("body", F.replace("body", F.lit("1,5"), F.lit("-0")))
+    assert [str(r.value) for r in audit.received_summary(pay).collect()] == ["0.0"]
