@@ -6,9 +6,10 @@ and each partition calls a *transport* for its rows with ``mapInPandas``.  A
 failure (HTTP error, timeout, refused connection) becomes a landed row with
 its status or error text, so one failing series never stops the rest.
 
-Requests land in groups of bounded size, and the landing table is their ledger:
+Requests land in a bounded number of groups, and the landing table is their ledger:
 a request found there is not sent again.  A stopped job therefore repeats one
-group at most when it is run again.
+group at most when it is run again.  Groups, and the tasks within them, follow the
+source codes, so that a transport meets the requests of one code together.
 
 A transport is a picklable callable ``(url, timeout) -> (status, body)``;
 :class:`HttpTransport` performs real GET requests and
@@ -31,8 +32,10 @@ from monthfold.session import new_workspace
 from monthfold.sources.tables import read_parquet
 
 TIMEOUT = 15.0
-#: Requests that land together.
+#: Requests that land together at least.
 GROUP_SIZE = 20_000
+#: Groups of one call at most: each costs a few seconds, so their number must not grow with the requests.
+MAX_GROUPS = 48
 
 LANDED = schema.struct(
     ("fetch_id", schema.L),
@@ -67,7 +70,8 @@ class DirectoryTransport:
 
     ``root/source_code=CODE/`` holds rows ``{"request_start", "request_end",
     "body"}``; ``.../CODE/format/start/end`` answers with the matching body,
-    or 404.  Each worker reads a code's folder once.
+    or 404.  Only the folder of the last code asked for is kept, so requests
+    should come sorted by code, as :func:`fetch` gives them.
     """
 
     def __init__(self, root: str):
@@ -87,7 +91,7 @@ class DirectoryTransport:
                             for line in fh:
                                 rec = json.loads(line)
                                 found[(rec["request_start"], rec["request_end"])] = rec["body"]
-            self._codes[code] = found
+            self._codes = {code: found}
         return self._codes[code]
 
     def __call__(self, url: str, timeout: float):
@@ -147,9 +151,9 @@ def fetch(requests: DataFrame, transport=None, parallelism: int = 8, timeout: fl
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spread = requests.select("run_id", "series_id", "source_code", "start_period", "end_period", "url").repartition(
-        parallelism, "run_id", "series_id"
-    )
+    order = ["source_code", "run_id", "series_id"]
+    spread = requests.select(*order, "start_period", "end_period", "url").repartitionByRange(parallelism, *order)
+    spread = spread.sortWithinPartitions("source_code")
     landed = spread.mapInPandas(_fetcher(transport, timeout), LANDED)
     return landed.withColumn("fetch_id", request_id("request_start", "request_end"))
 
@@ -164,17 +168,22 @@ def land(
 ) -> None:
     """Fetch the requests that the landing table at ``out_path`` lacks, and append their responses.
 
-    About ``group_size`` requests are appended at a time.  Failed requests have
-    landed too; to send them again, give them to :func:`fetch`.
+    About ``group_size`` requests are appended at a time, or more where that
+    would take over :data:`MAX_GROUPS` groups.  Failed requests have landed too;
+    to send them again, give them to :func:`fetch`.
     """
     spark = requests.sparkSession
     known = read_parquet(spark, out_path, LANDED).select("fetch_id")
     # Written first, because the groups of one call must not depend on what it lands.
     folder = new_workspace(spark, "requests")
     asked = requests.withColumn("fetch_id", request_id("start_period", "end_period"))
-    asked.join(known, "fetch_id", "left_anti").write.parquet(folder)
-    pending = spark.read.parquet(folder)
-    groups = -(-pending.count() // group_size)
+    asked.join(known, "fetch_id", "left_anti").write.parquet(f"{folder}/all")
+    pending = spark.read.schema(asked.schema).parquet(f"{folder}/all")
+    groups = min(MAX_GROUPS, -(-pending.count() // group_size))
+    if groups:
+        # A folder for each group, so that no group reads the requests of the others.
+        ordered = pending.repartitionByRange(groups, "source_code", "fetch_id").withColumn("_group", F.spark_partition_id())
+        ordered.write.partitionBy("_group").parquet(f"{folder}/groups")
     for number in range(groups):
-        group = pending.where(F.pmod("fetch_id", F.lit(groups)) == number)
+        group = read_parquet(spark, f"{folder}/groups/_group={number}", asked.schema)
         fetch(group, transport, parallelism, timeout).write.mode("append").parquet(out_path)

@@ -50,3 +50,25 @@ def test_a_stopped_job_goes_on_where_it_stopped(spark, tmp_path):
     sent = sum(len(f.read_text()) for f in calls.iterdir())
     http.land(requests, landing, transport, parallelism=1, group_size=3)
     assert sum(len(f.read_text()) for f in calls.iterdir()) == sent
+
+
+class CodeLog:
+    """Answers every request and appends its source code to a file."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, url: str, timeout: float):
+        with open(self.path, "a") as log:
+            log.write(url.split("/")[0])
+        return 200, "", None
+
+
+def test_requests_of_a_source_code_follow_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(http, "MAX_GROUPS", 5)
+    rows = [(1, f"s{i}", "ABCD"[i % 4], "2024-1", "2024-2", f"{'ABCD'[i % 4]}/{i}") for i in range(40)]
+    requests = spark.createDataFrame(
+        rows, "run_id long, series_id string, source_code string, start_period string, end_period string, url string"
+    )
+    http.land(requests, str(tmp_path / "landing"), CodeLog(str(tmp_path / "codes")), parallelism=1, group_size=2)
+    assert (tmp_path / "codes").read_text() == "A" * 10 + "B" * 10 + "C" * 10 + "D" * 10
