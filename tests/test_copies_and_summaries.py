@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from monthfold import schema
+from monthfold.functions import values
 from monthfold.operators import quality
 from monthfold.plans import audit, ingest, load
 from monthfold.sources import payloads
@@ -158,3 +159,9 @@ def test_gates_give_the_same_from_a_work_table(spark):
 def test_a_negative_zero_is_a_zero_in_the_work_table(spark):
     pay = received(spark).where("fetch_id = 1").withColumn("body", F.replace("body", F.lit("1,5"), F.lit("-0")))
     assert [str(r.value) for r in audit.received_summary(pay).collect()] == ["0.0"]
+
+
+def test_observations_clean_each_value_once(spark, sf0001):
+    found = payloads.observations(read_table(spark, sf0001, "api_payloads"), copies=True)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(values.NUMBER_FORMAT in step for step in plan.splitlines()) == 1
