@@ -25,35 +25,38 @@ ARRIVALS = schema.struct(
 )
 
 
-def _arrivals(landed: DataFrame) -> DataFrame:
-    """The value each response brought for a key: that of its smallest period index."""
-    first = F.min(F.struct("period_index", "value"))["value"]
-    obs = payloads.observations(landed, copies=True)
-    return obs.groupBy(*KEY, "fetch_id", "landed_at").agg(first.alias("new_value"))
-
-
 def _newest(arrivals: DataFrame) -> DataFrame:
     last = F.max_by(F.struct("previous_value", "new_value"), "batch").alias("_last")
     return arrivals.groupBy(*KEY, "fetch_id", "landed_at").agg(last).select(*KEY, "fetch_id", "landed_at", "_last.*")
 
 
+def placed(landed: DataFrame, known: DataFrame) -> DataFrame:
+    """Arrivals that a set of landed responses adds to the ``known`` ones, or corrects among them.
+
+    The value a response brought for a key is that of its smallest period
+    index.  New and known arrivals are shuffled once, by key, which serves the
+    grouping and both windows.  Keys without a new arrival give no rows.
+    """
+    response = [*KEY, "fetch_id", "landed_at"]
+    came = payloads.observations(landed, copies=True).select(*response, F.struct("period_index", "value").alias("_came"))
+    known = known.select(*response, F.struct("batch", "previous_value", "new_value").alias("_known"))
+    rows = came.unionByName(known, allowMissingColumns=True).repartition(*KEY)
+    rows = rows.groupBy(*response).agg(F.min("_came").alias("_came"), F.max("_known").alias("_known"))
+    new = F.col("_known").isNull()
+    seen = F.max(~new).over(Window.partitionBy(*KEY, "fetch_id"))
+    rows = rows.withColumn("_seen", seen).filter(~new | ~F.col("_seen")).select(
+        *response, new.alias("_new"), "_known.previous_value",
+        F.when(new, F.col("_came.value")).otherwise(F.col("_known.new_value")).alias("new_value"),
+    )
+    before = F.lag("new_value").over(Window.partitionBy(*KEY).orderBy("landed_at", "fetch_id"))
+    rows = rows.withColumn("_before", before).filter(F.col("_new") | ~F.col("_before").eqNullSafe(F.col("previous_value")))
+    return rows.select(*response, F.col("_before").alias("previous_value"), "new_value")
+
+
 def apply_landed(spark: SparkSession, sink: str, landed: DataFrame, number: int) -> None:
     """Place a micro-batch's responses among the earlier ones of their keys."""
-    came = _arrivals(landed).persist()
-    try:
-        known = _newest(read_parquet(spark, sink, ARRIVALS).filter(F.col("batch") != number))
-        known = known.join(came.select(*KEY).distinct(), list(KEY), "left_semi")
-        fresh = came.join(known, [*KEY, "fetch_id"], "left_anti")
-        rows = known.withColumn("_new", F.lit(False)).unionByName(
-            fresh.withColumn("previous_value", F.lit(None).cast("double")).withColumn("_new", F.lit(True))
-        )
-        before = F.lag("new_value").over(Window.partitionBy(*KEY).orderBy("landed_at", "fetch_id"))
-        placed = rows.withColumn("_before", before).filter(F.col("_new") | ~F.col("_before").eqNullSafe(F.col("previous_value")))
-        placed.select(*KEY, "fetch_id", "landed_at", F.col("_before").alias("previous_value"), "new_value").write.mode(
-            "overwrite"
-        ).parquet(f"{sink}/batch={number}")
-    finally:
-        came.unpersist()
+    known = read_parquet(spark, sink, ARRIVALS).filter(F.col("batch") != number)
+    placed(landed, known).write.mode("overwrite").parquet(f"{sink}/batch={number}")
 
 
 def start(spark: SparkSession, source_path: str, sink: str, checkpoint: str, trigger=None):

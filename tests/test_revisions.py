@@ -24,3 +24,9 @@ def test_later_files_with_earlier_responses_correct_the_report(spark, sf0001, tm
         pay.filter(F.pmod("fetch_id", F.lit(3)) == part).write.parquet(f"{landing}/part={part}")
         revisions.start(spark, landing, sink, checkpoint).awaitTermination()
     assert_same(revisions.read_revisions(spark, sink), sf0001, streams.STREAM_VALUE_REVISIONS_SQL)
+
+
+def test_arrivals_are_shuffled_once(spark, sf0001):
+    known = spark.createDataFrame([], revisions.ARRIVALS)
+    plan = revisions.placed(read_table(spark, sf0001, "api_payloads"), known)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
