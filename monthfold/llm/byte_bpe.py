@@ -43,14 +43,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def merge_by_rank(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """Encode by merging the lowest-ranked pair, leftmost first, until none is left."""
     parts = [data[i : i + 1] for i in range(len(data))]
-    while len(parts) > 1:
-        best = min(
-            range(len(parts) - 1),
-            key=lambda i: ranks.get(parts[i] + parts[i + 1], len(ranks) + 1),
-        )
-        if parts[best] + parts[best + 1] not in ranks:
-            break
-        parts[best : best + 2] = [parts[best] + parts[best + 1]]
+    none = float("inf")
+    found = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    while found and (lowest := min(found)) < none:
+        at = found.index(lowest)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del found[at]
+        # Only the pairs on both sides of the merged part are new.
+        for i in (at - 1, at):
+            if 0 <= i < len(found):
+                found[i] = ranks.get(parts[i] + parts[i + 1], none)
     return parts
 
 
@@ -107,21 +109,31 @@ class MergeTransducer:
         steps, endings, fits = self._steps, self._endings, self._fits
         out: list[int] = []
         # The last token up to each byte, and its length; -1 where the input begins.
-        last, sizes, state = [-1], [0], 0
+        last, sizes, state, held, window = [-1], [0], 0, 1, self.WINDOW
         for byte in data:
-            key = state << 8 | byte
-            state = steps[key] if key in steps else self._step(state, byte)
+            try:
+                state = steps[state << 8 | byte]
+            except KeyError:
+                state = self._step(state, byte)
             for size, token in endings[state]:
-                before = last[-size] if size <= len(last) else None
-                if before is None:
+                if size > held:
                     continue
-                pair = before << 32 | token
-                if before < 0 or (fits[pair] if pair in fits else self._fit(pair)):
-                    last.append(token)
-                    sizes.append(size)
-                    break
-            if len(last) > self.WINDOW:
+                before = last[held - size]
+                if before >= 0:
+                    pair = before << 32 | token
+                    try:
+                        fit = fits[pair]
+                    except KeyError:
+                        fit = self._fit(pair)
+                    if not fit:
+                        continue
+                last.append(token)
+                sizes.append(size)
+                break
+            held = len(last)
+            if held > window:
                 out += self._emit(last, sizes, len(self._open[state]))
+                held = len(last)
         at, tail = len(last) - 1, []
         while sizes[at]:
             tail.append(last[at])

@@ -150,3 +150,16 @@ def test_white_space_stays_together(name):
     texts = ["".join(dice.choices(parts, k=dice.randrange(10))) for _ in range(3000)]
     ids, counts = PieceEncoder(byte_bpe.Vocabulary(ranks).encode_pieces)(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [known.encode_ordinary(t) for t in texts]
+
+
+def test_merging_looks_up_only_new_pairs():
+    class Ranks(dict):
+        looked_up = 0
+
+        def get(self, *key):
+            self.looked_up += 1
+            return super().get(*key)
+
+    ranks = Ranks({b"a": 0, b"b": 1, b"ab": 2, b"abab": 3})
+    assert byte_bpe.merge_by_rank(b"ab" * 100, ranks) == [b"abab"] * 50
+    assert ranks.looked_up <= 3 * 200
