@@ -13,16 +13,18 @@ source codes, so that a transport meets the requests of one code together.
 
 A transport is a picklable callable ``(url, timeout) -> (status, body)``;
 :class:`HttpTransport` performs real GET requests and
-:class:`DirectoryTransport` serves recorded bodies from a folder tree.
+:class:`DirectoryTransport` serves bodies that :func:`record` wrote to a folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import sys
 import urllib.error
 import urllib.request
+from bisect import bisect_right
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ from monthfold.sources.tables import read_parquet
 TIMEOUT = 15.0
 #: Requests that land together at least.
 GROUP_SIZE = 20_000
+#: Recorded responses that share a file, about.
+FILE_SIZE = 8192
 #: Groups of one call at most: each costs a few seconds, so their number must not grow with the requests.
 MAX_GROUPS = 48
 
@@ -66,42 +70,62 @@ class HttpTransport:
 
 
 class DirectoryTransport:
-    """Serve recorded responses kept as one JSON-lines folder per source code.
+    """Serve the recorded responses in a folder that :func:`record` wrote.
 
-    ``root/source_code=CODE/`` holds rows ``{"request_start", "request_end",
-    "body"}``; ``.../CODE/format/start/end`` answers with the matching body,
-    or 404.  Only the folder of the last code asked for is kept, so requests
-    should come sorted by code, as :func:`fetch` gives them.
+    ``.../CODE/format/start/end`` answers with the body recorded for that
+    source code and range, or 404.  Only the file of the last code asked for is
+    kept, so requests should come sorted by code, as :func:`fetch` gives them.
     """
 
     def __init__(self, root: str):
         self.root = root[len("file:"):] if root.startswith("file:") else root
-        self._codes: dict[str, dict] = {}
+        self._files: list[str] | None = None
+        self._first: dict[str, str] = {}
+        self._kept: tuple[str | None, dict] = (None, {})
+
+    def _first_code(self, name: str) -> str:
+        """The smallest source code in a file, which is that of its first line."""
+        if name not in self._first:
+            with open(os.path.join(self.root, name), encoding="utf-8") as lines:
+                line = lines.readline()
+            self._first[name] = json.loads(line)["source_code"] if line else ""
+        return self._first[name]
 
     def _recorded(self, code: str) -> dict:
-        if code not in self._codes:
-            import json
-
-            found = {}
-            folder = os.path.join(self.root, f"source_code={code}")
-            if os.path.isdir(folder):
-                for name in sorted(os.listdir(folder)):
-                    if name.startswith("part-"):
-                        with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                            for line in fh:
-                                rec = json.loads(line)
-                                found[(rec["request_start"], rec["request_end"])] = rec["body"]
-            self._codes = {code: found}
-        return self._codes[code]
+        if self._files is None:
+            self._files = sorted(name for name in os.listdir(self.root) if name.startswith("part-"))
+        place = bisect_right(self._files, code, key=self._first_code) - 1
+        if place < 0:
+            return {}
+        if self._files[place] != self._kept[0]:
+            with open(os.path.join(self.root, self._files[place]), encoding="utf-8") as lines:
+                rows = map(json.loads, lines)
+                found = {(r["source_code"], r["request_start"], r["request_end"]): r["body"] for r in rows}
+            self._kept = (self._files[place], found)
+        return self._kept[1]
 
     def __call__(self, url: str, timeout: float):
         code, _fmt, start, end = url.rstrip("/").split("/")[-4:]
-        body = self._recorded(code).get((start, end))
+        body = self._recorded(code).get((code, start, end))
         if body is None:
             return 404, None, "HTTPError: 404"
         return 200, body, None
 
 
+def record(responses: DataFrame, root: str, file_size: int = FILE_SIZE) -> None:
+    """Write the latest body of each successful request among landed responses for :class:`DirectoryTransport`.
+
+    Files follow each other in the order of source codes, and a code is never
+    divided, so there are few files however many codes there are.
+    """
+    good = responses.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
+    latest = good.groupBy("source_code", "request_start", "request_end").agg(
+        F.max(F.struct("landed_at", "fetch_id", "body"))["body"].alias("body")
+    )
+    files = latest.repartitionByRange(1 + responses.count() // file_size, "source_code")
+    files.sortWithinPartitions("source_code").write.mode("overwrite").json(root)
+
+
 def _fetcher(transport, timeout: float):
     def fetch(batches):
         import pandas as pd

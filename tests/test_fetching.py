@@ -72,3 +72,20 @@ def test_requests_of_a_source_code_follow_each_other(spark, tmp_path, monkeypatc
     )
     http.land(requests, str(tmp_path / "landing"), CodeLog(str(tmp_path / "codes")), parallelism=1, group_size=2)
     assert (tmp_path / "codes").read_text() == "A" * 10 + "B" * 10 + "C" * 10 + "D" * 10
+
+
+def test_recorded_responses_of_many_codes_share_files(spark, tmp_path):
+    root = str(tmp_path / "recorded")
+    # Made-up responses: three for each code, the last of which failed.
+    rows = [
+        (3 * i + n, f"C{i:03}", "2024-1", "2024-2", f"2026-01-0{n + 1} 00:00:00", 500 if n == 2 else 200, f"{i}.{n}")
+        for i in range(200) for n in range(3)
+    ]
+    columns = "fetch_id long, source_code string, request_start string, request_end string, landed_at string, http_status int, body string"
+    http.record(spark.createDataFrame(rows, columns), root, file_size=100)
+    assert 2 <= len([name for name in os.listdir(root) if name.startswith("part-")]) <= 7
+    transport = http.DirectoryTransport(root)
+    for i in (*range(200), 5, 199, 0):
+        assert transport(f"x/C{i:03}/json/2024-1/2024-2", 1) == (200, f"{i}.1", None)
+    for url in ("x/C005/json/2024-1/2024-3", "x/A/json/2024-1/2024-2", "x/C0055/json/2024-1/2024-2", "x/D/json/2024-1/2024-2"):
+        assert transport(url, 1) == (404, None, "HTTPError: 404")
